@@ -57,3 +57,40 @@ def with_global_position(df: DataFrame, order: list[Column], sum_col: str | None
             Window.unboundedPreceding, Window.currentRow)
         out = out.withColumn("_cum", F.col("_cum0") + F.sum(sum_col).over(within))
     return out.drop("_pos0", "_cum0", "_part", "_seq")
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
+                  partitions: int | None = None) -> DataFrame:
+    """Adds ``prev_<c>`` for each column in ``carry``: its value on the previous row of the
+    same ``keys`` group in ``order`` (null on a group's first row).
+
+    Rows are numbered in one global order of (keys, order) and each row is joined
+    to the row numbered one less, which is its predecessor when the keys agree.
+    No group, however large, has to fit in one task.
+    """
+    cols = [F.col(c).asc_nulls_first() for c in keys + order]
+    pos = with_global_position(df, cols, partitions=partitions)
+    prev = pos.select((F.col("_pos") + 1).alias("_pos"),
+                      *[F.col(k).alias(f"_pk_{k}") for k in keys],
+                      *[F.col(c).alias(f"prev_{c}") for c in carry])
+    joined = pos.join(prev, "_pos", "left")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_pk_{k}"))
+    out = joined.withColumns({f"prev_{c}": F.when(same, F.col(f"prev_{c}")) for c in carry})
+    return out.drop(*[f"_pk_{k}" for k in keys])
+
+
+def with_ntile(df: DataFrame, order: list[Column], buckets: int, out: str,
+               partitions: int | None = None) -> DataFrame:
+    """Numbers rows 1..buckets in ``order`` into groups of sizes as equal as possible,
+    earlier groups taking the extra rows (the rule of SQL NTILE), without a global window."""
+    pos = with_global_position(df, order, partitions=partitions)
+    n = df.count()
+    q, r = divmod(n, buckets)
+    i = F.col("_pos")
+    big = F.lit(r * (q + 1))
+    group = F.when(i < big, F.floor(i / F.lit(q + 1)) + 1)
+    if q > 0:
+        group = group.otherwise(F.lit(r) + F.floor((i - big) / F.lit(q)) + 1)
+    return pos.withColumn(out, group.cast("int"))
