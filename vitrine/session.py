@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "vitrine.work.dir"
 
@@ -80,3 +80,15 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def write_and_read(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` as Parquet in a fresh folder under the checkpoint dir and read it back.
+
+    This cuts the lineage (a lost executor does not force recomputing earlier
+    steps) and gives the next plan statistics measured from the written files.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/vitrine-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
