@@ -171,6 +171,27 @@ def product_abc_classes(lines: DataFrame) -> DataFrame:
                       (F.col("_pos") + 1).alias("rank"), cum.alias("cum_share"), abc.alias("abc"))
 
 
+def freight_lanes(lines: DataFrame, sellers: DataFrame, orders_raw: DataFrame,
+                  shoppers: DataFrame) -> DataFrame:
+    """Freight per shipping lane (seller state to buyer state): lines, mean freight, mean
+    freight-to-price ratio over priced lines, and the share of high-freight lines."""
+    states = (orders_raw.select("order_id", "customer_id").distinct()
+              .join(shoppers.select("customer_id", "customer_state").distinct(), "customer_id")
+              .select("order_id", "customer_state"))
+    l = (lines.distinct().select("order_id", "seller_id", "price", "freight_value")
+         .join(sellers.select("seller_id", "seller_state"), "seller_id")
+         .join(states, "order_id")
+         .where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull()))
+    ratio = F.when(F.col("price") > 0, F.col("freight_value") / F.col("price"))
+    return (l.groupBy("seller_state", "customer_state")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 (F.sum(money("freight_value")).cast("double") / F.count("freight_value")).alias("mean_freight"),
+                 F.avg(ratio).alias("mean_ratio"),
+                 F.count_if(F.coalesce(ratio >= F.lit(HIGH_FREIGHT_RATIO), F.lit(False))).alias("_high"))
+            .withColumn("high_freight_pct", percent(F.col("_high"), F.col("lines"), None))
+            .drop("_high"))
+
+
 # ---------------------------------------------------------------- delivery
 
 def delivery_time_by_state(orders_raw: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -477,6 +498,11 @@ def product_abc_classes_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_abc_classes(_t(spark, base_dir, "order_lines"))
 
 
+def freight_lanes_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return freight_lanes(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "sellers"),
+                         _t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "shoppers"))
+
+
 def delivery_time_by_state_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery_time_by_state(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "shoppers"))
 
