@@ -5,11 +5,18 @@ from __future__ import annotations
 import re
 import unicodedata
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The Arrow-batched helpers below are shipped to Python workers by value, so the
+# workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Placeholder texts written into missing review fields and product categories.
 TITLE_PLACEHOLDER = "Sem título"
 MESSAGE_PLACEHOLDER = "Sem comentário"
