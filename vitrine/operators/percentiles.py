@@ -62,10 +62,12 @@ def _distributed(freq: DataFrame, keys: list[str], value: str, probs: list[float
             F.struct(F.lit(1).alias("_side"), (F.col("_g0") + F.ceil("_r")).alias("_rank")),
         )).alias("_x"),
     ).select(*keys, "n", "_i", "_r", "_x._side", "_x._rank")
-    cond = [targets[k].eqNullSafe(pos[k]) for k in keys] + [
-        targets["_rank"] >= pos["_start"], targets["_rank"] < pos["_end"]]
-    hit = targets.join(pos.select(*keys, value, "_start", "_end"), cond, "inner").select(
-        *[targets[k] for k in keys], "n", "_i", "_r", "_side", pos[value].cast("double").alias("_v"))
+    tgt = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "n", "_i", "_r", "_side", "_rank")
+    vals = pos.select(*keys, F.col(value).cast("double").alias("_v"), "_start", "_end")
+    cond = [F.col(f"_t_{k}").eqNullSafe(F.col(k)) for k in keys] + [
+        F.col("_rank") >= F.col("_start"), F.col("_rank") < F.col("_end")]
+    hit = tgt.join(vals, cond, "inner").select(
+        *[F.col(f"_t_{k}").alias(k) for k in keys], "n", "_i", "_r", "_side", "_v")
     both = hit.groupBy(*keys, "n", "_i", "_r").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"))
