@@ -40,10 +40,14 @@ RELATIONS = [
 ]
 
 
+# Layout version of kept state (checkpoints, targets, sinks); a new version starts clean.
+STATE_VERSION = 2
+
+
 def state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
     """Persistent folder of a stateful job for one input location."""
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/{job}/{tag}"
+    return f"{work_dir(spark)}/{job}/v{STATE_VERSION}/{tag}"
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

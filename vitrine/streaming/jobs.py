@@ -20,7 +20,7 @@ from vitrine.functions.text import MESSAGE_PLACEHOLDER, complaint_reason
 from vitrine.functions.times import parse_time
 from vitrine.sources.tables import conform, read_table, table_path
 
-SESSION_GAP = "30 minutes"
+SESSION_GAP_MINUTES = 30
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
@@ -92,16 +92,24 @@ def order_status_counts(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
-def buyer_sessions(orders: DataFrame, shoppers: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Per person, purchases less than ``gap`` apart form one session (session windows)."""
+def buyer_sessions(orders: DataFrame, shoppers: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per person, purchases less than ``gap_minutes`` apart form one session.
+
+    Spark's session windows merge sessions that merely touch, so a purchase
+    exactly one gap after the previous one would join it.  The window gap is one
+    microsecond shorter, which splits there, and the microsecond is added back to
+    the end, so a session ends one full gap after its last purchase.
+    """
     t = parse_time("order_purchase_timestamp")
     people = shoppers.select("customer_id", "customer_unique_id").distinct()
     o = (orders.select("order_id", "customer_id", t.alias("ts")).where(F.col("ts").isNotNull())
          .dropDuplicates(["order_id"]).join(people, "customer_id"))
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
     return (o.groupBy("customer_unique_id", F.session_window("ts", gap).alias("s"))
             .agg(F.count(F.lit(1)).alias("orders"))
             .select("customer_unique_id", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "orders"))
+                    F.timestamp_add("MICROSECOND", F.lit(1), F.col("s.end")).alias("session_end"),
+                    "orders"))
 
 
 def dedup_payments(payments: DataFrame) -> DataFrame:
