@@ -41,20 +41,24 @@ def test_global_median_without_keys(spark):
         assert exact_percentiles(df, [], "v", [0.5], inline_limit=limit).first().p0 == 2.5
 
 
-def test_positions_and_running_sums(spark):
+@pytest.mark.parametrize("inline_rows", [0, 10**6])
+def test_positions_and_running_sums(spark, inline_rows):
     rows = [(i % 7, float(i)) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, v double")
-    out = with_global_position(df, [F.desc("v")], sum_col="v", partitions=5).orderBy("_pos").collect()
+    out = with_global_position(df, [F.desc("v")], sum_col="v", partitions=5,
+                               inline_rows=inline_rows).orderBy("_pos").collect()
     assert [r._pos for r in out] == list(range(200))
     assert [r.v for r in out] == sorted((v for _, v in rows), reverse=True)
     assert out[-1]._cum == sum(v for _, v in rows)
 
 
-def test_previous_row_per_group(spark):
+@pytest.mark.parametrize("inline_rows", [0, 10**6])
+def test_previous_row_per_group(spark, inline_rows):
     rnd = random.Random(5)
     rows = [(rnd.choice(["x", "y", "z"]), rnd.randint(0, 1000), f"id{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, t int, id string")
-    got = {r.id: r.prev_id for r in with_previous(df, ["g"], ["t", "id"], ["id"], partitions=4).collect()}
+    got = {r.id: r.prev_id for r in with_previous(df, ["g"], ["t", "id"], ["id"], partitions=4,
+                                                             inline_rows=inline_rows).collect()}
     expect = {}
     for g in "xyz":
         seq = sorted((t, i) for gg, t, i in rows if gg == g)
@@ -63,9 +67,11 @@ def test_previous_row_per_group(spark):
     assert got == expect
 
 
-def test_ntile_sizes(spark):
+@pytest.mark.parametrize("inline_rows", [0, 10**6])
+def test_ntile_sizes(spark, inline_rows):
     df = spark.createDataFrame([(i,) for i in range(23)], "v int")
-    got = sorted((r.v, r.q) for r in with_ntile(df, [F.asc("v")], 5, "q", partitions=3).collect())
+    got = sorted((r.v, r.q) for r in with_ntile(df, [F.asc("v")], 5, "q", partitions=3,
+                                                inline_rows=inline_rows).collect())
     sizes = [sum(1 for _, q in got if q == b) for b in range(1, 6)]
     assert sizes == [5, 5, 5, 4, 4]
     assert [q for _, q in got] == sorted(q for _, q in got)

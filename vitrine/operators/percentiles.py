@@ -44,7 +44,7 @@ def _inline(freq: DataFrame, keys: list[str], value: str, probs: list[float]) ->
 
 def _distributed(freq: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
-    pos = (with_global_position(freq, order, sum_col="_c")
+    pos = (with_global_position(freq, order, sum_col="_c", inline_rows=0)
            .withColumn("_end", F.col("_cum"))
            .withColumn("_start", F.col("_cum") - F.col("_c")))
     groups = pos.groupBy(*keys).agg(F.min("_start").alias("_g0"), F.sum("_c").alias("n"))

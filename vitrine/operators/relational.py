@@ -49,3 +49,12 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     for nxt in single_rows[1:]:
         out = out.crossJoin(nxt)
     return out
+
+
+def small_sorted(df: DataFrame, *order) -> DataFrame:
+    """A globally sorted copy of a small result (a report of a few hundred rows at most).
+
+    The rows are gathered into one partition without a shuffle and sorted there,
+    which skips the sampling job and range shuffle of a distributed sort.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)

@@ -279,7 +279,7 @@ def customer_rfm(orders_raw: DataFrame, shoppers: DataFrame, payments: DataFrame
     ref = F.lit(reference_time).cast("timestamp_ntz")
     scored = per_person.select("customer_unique_id", floor_days("_last", ref).alias("recency_days"),
                                "frequency", "monetary")
-    scored = scored.checkpoint(eager=True)
+    scored = scored.cache()
     r = with_ntile(scored, [F.desc("recency_days"), F.asc("customer_unique_id")], 5, "r_score")
     f = with_ntile(scored, [F.asc("frequency"), F.asc("customer_unique_id")], 5, "f_score")
     m = with_ntile(scored, [F.asc("monetary"), F.asc("customer_unique_id")], 5, "m_score")

@@ -18,6 +18,7 @@ from vitrine.functions.times import at_least_one_day_late, parse_time, unparseab
 from vitrine.operators.ordering import with_global_position, with_previous
 from vitrine.operators.tables import read_current, upsert
 from vitrine.plans.clean import DELIVERED, parse_order_times
+from vitrine.operators.relational import small_sorted
 from vitrine.plans.reports import REPORTS
 from vitrine.session import new_run_dir, work_dir
 from vitrine.sources.csv_io import (read_dialect_csv, report_file_summary, write_dialect_csv,
@@ -279,29 +280,32 @@ def export_reports(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     written = _run_reports(spark, base_dir, out_dir)
     return _union_all([report_file_summary(spark, path).select(F.lit(key).alias("report"), "header",
                                                                  "data_lines", "has_bom")
-                       for key, path in written])
+                       for key, path, _ in written])
 
 
 def run_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole batch run: read, clean, enrich, compute the thirteen reports, write them.
     Returns the data rows of each written report, in report order."""
     written = _run_reports(spark, base_dir, out_dir)
-    parts = [spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
-             .csv(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                 F.lit(i).alias("_i"), F.lit(key).alias("report"), "rows")
-             for i, (key, path) in enumerate(written)]
-    return _union_all(parts).orderBy("_i").drop("_i")
-
-
-def _run_reports(spark: SparkSession, base_dir: str, out_dir: str | None) -> list[tuple[str, str]]:
-    out = out_dir or f"{state_dir(spark, 'reports', base_dir)}"
-    staging = new_run_dir(spark, "reports_staging")
-    # Every report is computed and staged before any output is replaced.
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(i).alias("_i"), F.lit(key).alias("report"), "rows")
+        for i, (key, _, df) in enumerate(written)]
+    return small_sorted(_union_all(parts), "_i").drop("_i")
+
+
+def _run_reports(spark: SparkSession, base_dir: str,
+                 out_dir: str | None) -> list[tuple[str, str, DataFrame]]:
+    out = out_dir or state_dir(spark, "reports", base_dir)
+    # Every report is computed (and kept; each is a few hundred rows at most)
+    # before any earlier output is replaced, so a failure leaves old outputs whole.
+    computed = []
     for key, build in REPORTS:
-        build(spark, base_dir).write.mode("overwrite").parquet(f"{staging}/{key}")
+        df = build(spark, base_dir).cache()
+        df.count()
+        computed.append((key, df))
     written = []
-    for key, _ in REPORTS:
+    for key, df in computed:
         path = f"{out}/{key}"
-        write_report_csv(spark.read.parquet(f"{staging}/{key}"), path)
-        written.append((key, path))
+        write_report_csv(df, path)
+        written.append((key, path, df))
     return written

@@ -16,8 +16,8 @@ from vitrine.functions.text import (MESSAGE_PLACEHOLDER, complaint_reason, insta
                                     late_label)
 from vitrine.functions.times import month_bucket, parse_time
 from vitrine.operators.percentiles import exact_percentiles
-from vitrine.operators.relational import frequency, share_of_total, side_by_side
-from vitrine.plans.clean import clean_orders, parse_order_times
+from vitrine.operators.relational import frequency, share_of_total, side_by_side, small_sorted
+from vitrine.plans.clean import parse_order_times
 from vitrine.plans.enrich import (delivered_orders, items_freight, order_master,
                                   products_translated, read_category_names)
 from vitrine.sources.tables import read_table
@@ -88,7 +88,7 @@ def monthly_revenue(orders: DataFrame, payments: DataFrame,
             .select("ano_mes", "pedidos",
                     round_half_even(F.col("_sum")).alias("receita"),
                     round_half_even(F.col("_sum") / F.col("pedidos")).alias("ticket_medio"))
-            .orderBy("ano_mes"))
+            .transform(lambda d: small_sorted(d, "ano_mes")))
 
 
 def _month_after(month: str) -> str:
@@ -103,8 +103,8 @@ def payment_methods(payments: DataFrame) -> DataFrame:
                .groupBy("payment_type")
                .agg(F.count("payment_value").alias("transacoes"),
                     F.coalesce(money_sum("payment_value"), F.lit(0.0)).alias("valor_total")))
-    return (share_of_total(grouped, "valor_total", "pct_valor")
-            .orderBy(F.desc("valor_total"), F.asc("payment_type")))
+    return small_sorted(share_of_total(grouped, "valor_total", "pct_valor"),
+                        F.desc("valor_total"), F.asc("payment_type"))
 
 
 def card_installment_split(payments: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def card_installment_split(payments: DataFrame) -> DataFrame:
     cards = payments.where(F.col("payment_type") == F.lit(CREDIT_CARD)).select(
         installment_label("payment_installments").alias("tipo"))
     grouped = frequency(cards, "tipo", "transacoes")
-    return share_of_total(grouped, "transacoes", "pct").orderBy(F.desc("transacoes"), F.asc("tipo"))
+    return small_sorted(share_of_total(grouped, "transacoes", "pct"), F.desc("transacoes"), F.asc("tipo"))
 
 
 def long_receivables(payments: DataFrame, min_installments: int = LONG_INSTALLMENTS) -> DataFrame:
@@ -135,15 +135,15 @@ def long_receivables(payments: DataFrame, min_installments: int = LONG_INSTALLME
 def review_score_distribution(reviews: DataFrame) -> DataFrame:
     """F: reviews per score and share, highest score first."""
     grouped = frequency(reviews, "review_score", "qtd").withColumnRenamed("review_score", "nota")
-    return share_of_total(grouped, "qtd", "pct").orderBy(F.desc("nota"))
+    return small_sorted(share_of_total(grouped, "qtd", "pct"), F.desc("nota"))
 
 
 def delay_vs_score(master: DataFrame) -> DataFrame:
     """G: mean review score of on-time versus late deliveries (one row per review)."""
-    return (master.groupBy("entregue_atrasado")
-            .agg(round_half_even(F.avg("review_score")).alias("nota_media"))
-            .orderBy("entregue_atrasado")
-            .select(late_label("entregue_atrasado").alias("status"), "nota_media"))
+    grouped = (master.groupBy("entregue_atrasado")
+               .agg(round_half_even(F.avg("review_score")).alias("nota_media")))
+    return small_sorted(grouped, "entregue_atrasado").select(
+        late_label("entregue_atrasado").alias("status"), "nota_media")
 
 
 def delivery_status(delivered: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def delivery_status(delivered: DataFrame) -> DataFrame:
 def high_freight_items(items: DataFrame) -> DataFrame:
     """I: order lines by high-freight flag, with shares."""
     grouped = items.groupBy("frete_alto").agg(F.count(F.lit(1)).alias("qtd_itens"))
-    return share_of_total(grouped, "qtd_itens", "pct").orderBy(F.desc("qtd_itens"), F.asc("frete_alto"))
+    return small_sorted(share_of_total(grouped, "qtd_itens", "pct"), F.desc("qtd_itens"), F.asc("frete_alto"))
 
 
 def top10_categories(lines: DataFrame, translated: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
@@ -175,10 +175,10 @@ def top10_categories(lines: DataFrame, translated: DataFrame, k: int = TOP_CATEG
                .groupBy(F.col("category_en").alias("categoria"))
                .agg(F.coalesce(money_sum("price"), F.lit(0.0)).alias("receita_brl")))
     top = per_cat.orderBy(F.desc("receita_brl"), F.asc("categoria")).limit(k)
-    return (top.crossJoin(total)
-            .select("categoria", "receita_brl",
-                    percent(F.col("receita_brl"), F.col("_total")).alias("pct"))
-            .orderBy(F.desc("receita_brl"), F.asc("categoria")))
+    # ``top`` has at most k rows and ``total`` exactly one.
+    ranked = top.crossJoin(total).select(
+        "categoria", "receita_brl", percent(F.col("receita_brl"), F.col("_total")).alias("pct"))
+    return small_sorted(ranked, F.desc("receita_brl"), F.asc("categoria"))
 
 
 def repeat_purchase_rate(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -198,13 +198,13 @@ def orders_by_state(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     joined = orders.select("customer_id").join(
         shoppers.select("customer_id", "customer_state"), "customer_id", "inner")
     grouped = frequency(joined, "customer_state", "pedidos").withColumnRenamed("customer_state", "estado")
-    return share_of_total(grouped, "pedidos", "pct").orderBy(F.desc("pedidos"), F.asc("estado"))
+    return small_sorted(share_of_total(grouped, "pedidos", "pct"), F.desc("pedidos"), F.asc("estado"))
 
 
 def one_star_reasons(labels: DataFrame) -> DataFrame:
     """M: one-star reviews per complaint reason, with shares."""
     grouped = labels.groupBy("motivo").agg(F.count(F.lit(1)).alias("qtd"))
-    return share_of_total(grouped, "qtd", "pct").orderBy(F.desc("qtd"), F.asc("motivo"))
+    return small_sorted(share_of_total(grouped, "qtd", "pct"), F.desc("qtd"), F.asc("motivo"))
 
 
 # ---------------------------------------------------------------- entries (spark, base_dir)
@@ -254,16 +254,22 @@ def review_score_distribution_query(spark: SparkSession, base_dir: str) -> DataF
     return review_score_distribution(_t(spark, base_dir, "order_reviews"))
 
 
+def _delivered_for_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    # Reports G and H read only the delay columns, which approval imputation
+    # never touches, so they skip the median of approval lags.
+    return delivered_orders(parse_order_times(_t(spark, base_dir, "shop_orders")))
+
+
 def delay_vs_score_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report G."""
-    delivered = delivered_orders(clean_orders(_t(spark, base_dir, "shop_orders")))
+    delivered = _delivered_for_reports(spark, base_dir)
     return delay_vs_score(order_master(delivered, _t(spark, base_dir, "order_reviews"),
                                        _t(spark, base_dir, "shoppers")))
 
 
 def delivery_status_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report H."""
-    return delivery_status(delivered_orders(clean_orders(_t(spark, base_dir, "shop_orders"))))
+    return delivery_status(_delivered_for_reports(spark, base_dir))
 
 
 def high_freight_items_query(spark: SparkSession, base_dir: str) -> DataFrame:
