@@ -132,19 +132,23 @@ def incremental_daily_load(spark: SparkSession, base_dir: str, days_per_batch: i
                            stop_after_batches: int | None = None) -> DataFrame:
     """Loads orders into a table partitioned by purchase date, oldest days first.
 
-    Each batch of days overwrites exactly its own date partitions, then records
-    those days as finished; a restart skips finished days, and a batch cut short
-    is redone whole, so rows are never lost or doubled.  Rows whose purchase time
-    does not parse go to a reject table.  ``stop_after_batches`` simulates a stop.
+    The input is read once and staged by purchase date for this run; each batch
+    of days then reads only its own staged partitions, overwrites exactly those
+    partitions of the target, and records the days as finished.  A restart skips
+    finished days and redoes a batch cut short, so rows are never lost or
+    doubled.  Rows whose purchase time does not parse go to a reject table.
+    ``stop_after_batches`` simulates a stop after that many batches.
     """
     root = state_dir(spark, "incremental_daily_load", base_dir)
-    orders = parse_order_times(read_table(spark, base_dir, "shop_orders").withColumn(
-        "_raw_purchase", F.col("order_purchase_timestamp")))
-    dated = orders.withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
-    (dated.where(F.col("purchase_date").isNull()).drop("purchase_date")
-     .withColumnRenamed("_raw_purchase", "raw_purchase_text")
+    staging = new_run_dir(spark, "incremental_daily_load_staging")
+    raw = read_table(spark, base_dir, "shop_orders")
+    dated = (parse_order_times(raw.withColumn("raw_purchase_text", F.col("order_purchase_timestamp")))
+             .withColumn("purchase_date", F.to_date("order_purchase_timestamp")))
+    dated.write.mode("overwrite").partitionBy("purchase_date").parquet(staging)
+    staged = spark.read.parquet(staging)
+    (staged.where(F.col("purchase_date").isNull()).drop("purchase_date")
      .write.mode("overwrite").parquet(f"{root}/rejects"))
-    good = dated.where(F.col("purchase_date").isNotNull()).drop("_raw_purchase")
+    good = staged.where(F.col("purchase_date").isNotNull()).drop("raw_purchase_text")
     finished = _finished_days(spark, root)
     # One row per calendar day: bounded by the calendar, not by the data volume.
     days = [r[0] for r in good.select("purchase_date").distinct().orderBy("purchase_date").collect()]
