@@ -74,7 +74,7 @@ def _fold_city(value: str | None) -> str | None:
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFD", value)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
     return " ".join(stripped.lower().split())
 
 

@@ -74,21 +74,24 @@ def basket_pagerank(incidence: DataFrame, basket: str, item: str, damping: float
     if n == 0:
         return nodes.select(F.col("v").alias(item), F.lit(None).cast("double").alias("rank"))
     multi = inc.join(size.where(F.col("k") > 1), "b").select("b", "v").cache()
-    ranks = nodes.select("v", "W", "nb", F.lit(1.0 / n).alias("rank"))
+    ranks = _cut(nodes.select("v", "W", "nb", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
+    dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
         x = ranks.select("v", F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(0.0).alias("x"))
-        dangling = ranks.where(F.col("W") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         s_b = multi.join(x, "v").groupBy("b").agg(F.sum("x").alias("S"))
         walk = multi.join(s_b, "b").groupBy("v").agg(F.sum("S").alias("sum_s"))
         new = (ranks.join(walk, "v", "left").join(x, "v")
-               .select("v", "W", "nb", "rank",
+               .select("v", "W", "nb", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * (
                            F.coalesce("sum_s", F.lit(0.0)) - F.col("nb") * F.col("x")
-                           + F.lit(dangling / n))).alias("new_rank")))
+                           + F.lit(dangling / n))).alias("rank")))
         new = _cut(new)
-        delta = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")) / F.col("new_rank"))).first()[0]
-        ranks = new.select("v", "W", "nb", F.col("new_rank").alias("rank"))
+        # One pass over the written iterate gives the change and the next dangling mass.
+        delta, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0))).first()
+        ranks = new.drop("old")
         if delta is None or delta < tolerance:
             break
     return ranks.select(F.col("v").alias(item), "rank")
