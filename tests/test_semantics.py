@@ -86,3 +86,26 @@ def test_words_keep_accents(spark):
     df = spark.createDataFrame([("Não recebi, NÃO!! 2x",)], "m string")
     got = df.select(words(nfc_lower("m")).alias("w")).first().w
     assert got == ["não", "recebi", "não", "2x"]
+
+
+def test_later_lookup_row_wins_and_keeps_rows(spark):
+    from vitrine.plans.enrich import products_translated
+    # Made-up categories: one code appears twice, the later row is the correction.
+    names = spark.createDataFrame([("casa", "house", "f", 0), ("casa", "home", "f", 1), ("bebe", None, "f", 2)],
+                                  "product_category_name string, product_category_name_english string, "
+                                  "_file string, _row long")
+    products = spark.createDataFrame([("p1", "casa"), ("p2", "bebe"), ("p3", None), ("p4", "Casa")],
+                                     "product_id string, product_category_name string")
+    got = sorted(tuple(r) for r in products_translated(products, names).collect())
+    assert got == [("p1", "casa", "home"), ("p2", "bebe", "uncategorized"),
+                   ("p3", "sem_categoria", "uncategorized"), ("p4", "Casa", "uncategorized")]
+
+
+def test_top10_ties_break_by_name(spark):
+    from vitrine.plans.reports import top10_categories
+    # Made-up: eleven categories with equal revenue.
+    cats = [f"cat{i:02d}" for i in range(11)]
+    translated = spark.createDataFrame([(f"p{i}", c) for i, c in enumerate(cats)], "product_id string, category_en string")
+    lines = spark.createDataFrame([(f"p{i}", 10.0) for i in range(11)], "product_id string, price double")
+    got = [tuple(r) for r in top10_categories(lines, translated).collect()]
+    assert got == [(c, 10.0, 9.09) for c in cats[:10]]

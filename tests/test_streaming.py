@@ -91,3 +91,10 @@ def test_sessions_split_at_the_gap(spark):
     got = multiset(S.buyer_sessions(df, people).where("orders >= 2"))
     minutes = dt.timedelta(minutes=1)
     assert got == [("u1", t0, t0 + 88 * minutes, 3), ("u1", t0 + 89 * minutes, t0 + 130 * minutes, 2)]
+
+
+def test_table_folder_streams(spark, scratch):
+    from tests.fixture_tables import write_fixture
+    base = write_fixture(spark, scratch + "/fixture")
+    got = S.stream_order_status_counts(spark, base)
+    assert multiset(got) == [("canceled", 1), ("delivered", 5)]

@@ -27,11 +27,22 @@ def table_stream(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw table ``name`` under ``base_dir`` as a stream of rows (one file per table
     version; a folder of files is read file by file)."""
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(base_dir.rstrip("/") + "/"), name)
+    if _is_dir(spark, path):
+        return conform(reader.parquet(path), name)
+    # A single file is streamed from its folder, picked out by name.
+    return conform(reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/") + "/"), name)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, name: str,
