@@ -5,7 +5,6 @@ import re
 import unicodedata
 
 import numpy as np
-import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 

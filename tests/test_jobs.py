@@ -1,11 +1,8 @@
 """Jobs that write tables: merges rerun cleanly, loads resume, CSV round-trips, splits add up."""
 
 import os
-import shutil
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from vitrine.operators.tables import read_current, upsert

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.numbers import MONEY, money, money_sum, percent, safe_ratio
+from vitrine.functions.numbers import MONEY, money, money_sum, percent
 from vitrine.functions.text import MESSAGE_PLACEHOLDER, city_key, nfc_lower, words
 from vitrine.functions.times import (at_least_one_day_late, days_between, floor_days,
                                      hours_between, month_bucket, month_index, parse_time)
@@ -21,7 +21,7 @@ from vitrine.operators.relational import first_rows_per_group
 from vitrine.plans.clean import DELIVERED, parse_order_times
 from vitrine.plans.enrich import HIGH_FREIGHT_RATIO, products_translated, read_category_names
 from vitrine.plans.reports import ONE_STAR, order_payment_totals
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import ORDER_TIME_COLUMNS, read_table
 
 RFM_REFERENCE_TIME = "2018-10-17 00:00:00"
 
@@ -231,6 +231,16 @@ def estimate_accuracy_monthly(orders_raw: DataFrame) -> DataFrame:
                     percent(F.col("_late"), F.col("orders"), None).alias("late_pct")))
 
 
+_TIME_COLS = ORDER_TIME_COLUMNS
+
+
+def _any(conds):
+    out = F.lit(False)
+    for c in conds:
+        out = out | F.coalesce(c, F.lit(False))
+    return out
+
+
 def order_timeline_anomalies(orders_raw: DataFrame) -> DataFrame:
     """Orders whose times are unparseable, out of order, or missing where the status needs them."""
     raw = orders_raw.distinct()
@@ -253,17 +263,6 @@ def order_timeline_anomalies(orders_raw: DataFrame) -> DataFrame:
     return flagged.where(F.col("anomaly").isNotNull()).distinct()
 
 
-_TIME_COLS = ["order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
-              "order_delivered_customer_date", "order_estimated_delivery_date"]
-
-
-def _any(conds):
-    out = F.lit(False)
-    for c in conds:
-        out = out | F.coalesce(c, F.lit(False))
-    return out
-
-
 # ---------------------------------------------------------------- buyers
 
 def customer_rfm(orders_raw: DataFrame, shoppers: DataFrame, payments: DataFrame,

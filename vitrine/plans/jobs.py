@@ -13,10 +13,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.numbers import money, money_sum
-from vitrine.functions.times import at_least_one_day_late, parse_time, unparseable
+from vitrine.functions.numbers import money_sum
+from vitrine.functions.times import at_least_one_day_late, unparseable
 from vitrine.operators.ordering import with_global_position, with_previous
-from vitrine.operators.tables import read_current, upsert
+from vitrine.operators.tables import upsert
 from vitrine.plans.clean import DELIVERED, parse_order_times
 from vitrine.operators.relational import small_sorted
 from vitrine.plans.reports import REPORTS
@@ -42,7 +42,7 @@ RELATIONS = [
 
 
 # Layout version of kept state (checkpoints, targets, sinks); a new version starts clean.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def state_dir(spark: SparkSession, job: str, base_dir: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import money_sum, nan_to_null
-from vitrine.functions.times import days_between, hours_between
+from vitrine.functions.times import days_between
 from vitrine.plans.clean import DELIVERED, parse_order_times
 from vitrine.sources.tables import read_table
 

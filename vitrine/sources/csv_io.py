@@ -100,7 +100,6 @@ def export_value(f: T.StructField) -> Column:
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Writes a small report as one CSV file: byte-order mark once at the start, one header
     line, quoting only where needed, null as an empty field; replaces earlier output."""
-    names = df.columns
     out = df.select([export_value(f).alias((BOM if i == 0 else "") + f.name)
                      for i, f in enumerate(df.schema.fields)])
     # Reports have at most a few hundred rows, so one file (one task) is the export format.
@@ -108,7 +107,6 @@ def write_report_csv(df: DataFrame, path: str) -> None:
      .options(header="true", quote='"', escape='"', nullValue="", emptyValue='""',
               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", lineSep="\n")
      .csv(path))
-    assert len(names) == len(out.columns)
 
 
 def report_file_summary(spark: SparkSession, path: str) -> DataFrame:

@@ -54,6 +54,20 @@ def folder_stream(spark: SparkSession, folder: str, schema, name: str,
     return conform(reader.parquet(folder), name)
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state (seen keys, running counts, sessions) in RocksDB on local disk
+    instead of the JVM heap, unless the session already names a provider of its own.
+    Seen-key state grows with the number of distinct keys, so it must not live on the heap."""
+    current = spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER)
+    if current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_PROVIDER)
+
+
 def _drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -62,6 +76,7 @@ def _drain(query) -> None:
 
 def run_append(df: DataFrame, sink: str, checkpoint: str) -> None:
     """Appends new rows to a Parquet sink, exactly once per input row."""
+    prefer_rocksdb_state(df.sparkSession)
     q = (df.writeStream.format("parquet").outputMode("append").option("path", sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(q)
@@ -72,6 +87,7 @@ def run_complete(df: DataFrame, sink: str, checkpoint: str) -> None:
     def replace(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
+    prefer_rocksdb_state(df.sparkSession)
     q = (df.writeStream.outputMode("complete").foreachBatch(replace)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _drain(q)
