@@ -19,7 +19,7 @@ from vitrine.operators.ordering import with_global_position, with_previous
 from vitrine.operators.tables import upsert
 from vitrine.plans.clean import DELIVERED, parse_order_times
 from vitrine.operators.relational import small_sorted
-from vitrine.plans.reports import REPORTS
+from vitrine.plans.reports import reports_from_tables
 from vitrine.session import new_run_dir, work_dir
 from vitrine.sources.csv_io import (read_dialect_csv, report_file_summary, write_dialect_csv,
                                     write_report_csv)
@@ -302,11 +302,13 @@ def _run_reports(spark: SparkSession, base_dir: str,
     out = out_dir or state_dir(spark, "reports", base_dir)
     # Every report is computed (and kept; each is a few hundred rows at most)
     # before any earlier output is replaced, so a failure leaves old outputs whole.
-    computed = []
-    for key, build in REPORTS:
-        df = build(spark, base_dir).cache()
+    computed, shared = [], []
+    for key, report in reports_from_tables(spark, base_dir, shared):
+        df = report.cache()
         df.count()
         computed.append((key, df))
+    for df in shared:
+        df.unpersist()
     written = []
     for key, df in computed:
         path = f"{out}/{key}"

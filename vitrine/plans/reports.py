@@ -298,6 +298,53 @@ def one_star_reasons_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return one_star_reasons(complaint_labels(_t(spark, base_dir, "order_reviews")))
 
 
+def reports_from_tables(spark: SparkSession, base_dir: str,
+                        shared: list[DataFrame] | None = None) -> list[tuple[str, DataFrame]]:
+    """The thirteen reports, in export order, built over shared inputs read once.
+
+    The narrow projections the reports need (parsed orders, payments, reviews,
+    line prices and freight, shoppers) are persisted with spill to disk, so a
+    whole run scans and parses each raw table once instead of once per report.
+    The persisted inputs are appended to ``shared`` so the caller can release
+    them when the reports are done.
+    """
+    from pyspark import StorageLevel
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        if shared is not None:
+            shared.append(kept)
+        return kept
+
+    orders_raw = _t(spark, base_dir, "shop_orders")
+    orders = keep(parse_order_times(orders_raw).select(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+        "order_delivered_customer_date", "order_estimated_delivery_date"))
+    payments = keep(_t(spark, base_dir, "order_payments").select(
+        "order_id", "payment_type", "payment_installments", "payment_value"))
+    reviews = keep(_t(spark, base_dir, "order_reviews").select(
+        "review_id", "order_id", "review_score", "review_comment_message"))
+    lines = keep(_t(spark, base_dir, "order_lines").select("product_id", "price", "freight_value"))
+    shoppers = keep(_t(spark, base_dir, "shoppers").select("customer_id", "customer_unique_id", "customer_state"))
+    delivered = delivered_orders(orders)
+    translated = products_translated(_t(spark, base_dir, "products"), read_category_names(spark, base_dir))
+    return [
+        ("A_gmv", gmv_summary(payments, orders, shoppers, _t(spark, base_dir, "sellers"))),
+        ("B_evolucao_mensal", monthly_revenue(orders_raw, payments)),
+        ("C_meios_pagamento", payment_methods(payments)),
+        ("D_credito_vista_parcelado", card_installment_split(payments)),
+        ("E_recebiveis_longos", long_receivables(payments)),
+        ("F_distribuicao_notas", review_score_distribution(reviews)),
+        ("G_atraso_x_nota", delay_vs_score(order_master(delivered, reviews, shoppers))),
+        ("H_status_entrega", delivery_status(delivered)),
+        ("I_frete_alto", high_freight_items(items_freight(lines))),
+        ("J_top10_categorias", top10_categories(lines, translated)),
+        ("K_recompra", repeat_purchase_rate(orders, shoppers)),
+        ("L_distribuicao_estados", orders_by_state(orders, shoppers)),
+        ("M_motivos_nota1", one_star_reasons(complaint_labels(reviews))),
+    ]
+
+
 # Report keys, in export order, with the report entry that builds each one.
 REPORTS = [
     ("A_gmv", gmv_summary_query),
