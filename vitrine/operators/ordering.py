@@ -63,6 +63,7 @@ def with_global_position(df: DataFrame, order: list[Column], sum_col: str | None
         *([F.coalesce(F.sum("_s").over(w), F.lit(0)).alias("_cum0")] if sum_col else []),
     )
     local = F.col("_seq") - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS)
+    # ``offsets`` has one row per partition of the sort, a size fixed by the partition count.
     out = tagged.join(F.broadcast(offsets), "_part").withColumn("_pos", F.col("_pos0") + local)
     if sum_col:
         within = Window.partitionBy("_part").orderBy("_seq").rowsBetween(

@@ -37,9 +37,11 @@ def translate_categories(products: DataFrame, names: DataFrame) -> DataFrame:
     """Adds ``category_en``; no match or a null English name gives ``uncategorized``.
 
     The lookup is reduced to one row per key first, so products never gain rows.
-    It is broadcast: its size is the number of categories, not a function of sales.
+    No broadcast hint: the planner broadcasts the lookup when its size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (a hundred-odd categories are a
+    few kilobytes) and shuffles both sides otherwise.
     """
-    lookup = F.broadcast(category_lookup(names))
+    lookup = category_lookup(names)
     return (products.join(lookup, "product_category_name", "left")
             .withColumn("category_en", F.coalesce(F.col("category_en"), F.lit(UNCATEGORIZED))))
 
