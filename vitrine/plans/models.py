@@ -174,6 +174,8 @@ def repurchase_propensity(orders_raw, shoppers, payments, lines, reviews,
               .where(F.col("order_id") != F.col("o0"))
               .groupBy("customer_unique_id").agg(F.min("order_purchase_timestamp").alias("t1")))
     last_seen = o.agg(F.max("order_purchase_timestamp")).first()[0]
+    if last_seen is None:
+        return o.sparkSession.createDataFrame([], "customer_unique_id string, p_repurchase double")
     feats = (first.join(o.select("order_id", "customer_state", "promised_days", "purchase_month",
                                  "purchase_dow", "order_estimated_delivery_date",
                                  "order_delivered_customer_date"), "order_id")
@@ -184,7 +186,9 @@ def repurchase_propensity(orders_raw, shoppers, payments, lines, reviews,
              .withColumn("label", F.coalesce(
                  (days_between("t0", "t1") <= horizon_days).cast("double"), F.lit(0.0))))
     feats = _fill(feats, REPURCHASE_NUMERIC).cache()
-    horizon_start = F.lit(last_seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {horizon_days} DAYS")
+    # Built from text, so no Python or session time zone shifts the zone-less time.
+    horizon_start = (F.lit(last_seen.isoformat(sep=" ")).cast("timestamp_ntz")
+                     - F.expr(f"INTERVAL {horizon_days} DAYS"))
     train = feats.where(F.col("t0") <= horizon_start)
     stages, onehots = _categorical(["customer_state"])
     assembler = VectorAssembler(inputCols=REPURCHASE_NUMERIC + onehots, outputCol="features",
