@@ -119,3 +119,16 @@ def test_dedup_and_references(spark, scratch):
     lines = read_table(spark, base, "order_lines")
     products = read_table(spark, base, "products").select("product_id")
     assert refs["order_lines.product_id"].orphan_rows == lines.join(products, "product_id", "left_anti").count()
+
+
+def test_jobs_on_empty_orders(spark, scratch):
+    from tests.fixture_tables import fixture_rows, write_fixture
+    rows = fixture_rows()
+    rows["shop_orders"] = []
+    rows["order_payments"] = []
+    base = write_fixture(spark, scratch + "/empty", rows)
+    assert jobs.incremental_daily_load(spark, base).count() == 0
+    from vitrine.plans import analytics, reports
+    assert reports.long_receivables_query(spark, base).collect()[0].pct_do_gmv is None
+    assert [r.value for r in analytics.order_value_deciles_query(spark, base).collect()] == [None] * 9
+    assert reports.gmv_summary_query(spark, base).first().gmv_total_brl == 0.0

@@ -145,7 +145,7 @@ def incremental_daily_load(spark: SparkSession, base_dir: str, days_per_batch: i
     dated = (parse_order_times(raw.withColumn("raw_purchase_text", F.col("order_purchase_timestamp")))
              .withColumn("purchase_date", F.to_date("order_purchase_timestamp")))
     dated.write.mode("overwrite").partitionBy("purchase_date").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(dated.schema).parquet(staging)
     (staged.where(F.col("purchase_date").isNull()).drop("purchase_date")
      .write.mode("overwrite").parquet(f"{root}/rejects"))
     good = staged.where(F.col("purchase_date").isNotNull()).drop("raw_purchase_text")
@@ -162,6 +162,8 @@ def incremental_daily_load(spark: SparkSession, base_dir: str, days_per_batch: i
          .parquet(f"{root}/target"))
         spark.createDataFrame([(d,) for d in batch], "day date").write.mode("append").parquet(
             f"{root}/finished_days")
+    if not days and not finished:
+        return spark.createDataFrame([], "purchase_date date, orders bigint, distinct_orders bigint")
     target = spark.read.parquet(f"{root}/target")
     return target.groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("order_id").alias("distinct_orders"))
