@@ -437,6 +437,31 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
         F.col("p1").alias("p90_hours"))
 
 
+def seller_review_response_sla(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: answered reviews of its orders, the exact median answer time in hours,
+    and the shares answered within 24 and within 72 hours.
+
+    Exactly repeated rows count once; a review counts once per seller of its order.
+    Reviews whose creation or answer time does not parse are left out.
+    """
+    seller_orders = lines.select("seller_id", "order_id").distinct()
+    answered = (reviews.distinct()
+                .select("review_id", "order_id",
+                        hours_between(parse_time("review_creation_date"),
+                                      parse_time("review_answer_timestamp")).alias("h"))
+                .where(F.col("h").isNotNull()))
+    per_seller = seller_orders.join(answered, "order_id").select("seller_id", "review_id", "order_id", "h")
+    counts = per_seller.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("h") <= 24).alias("_d1"), F.count_if(F.col("h") <= 72).alias("_d3"))
+    med = exact_percentiles(per_seller, ["seller_id"], "h", [0.5]).select(
+        "seller_id", F.col("p0").alias("median_hours"))
+    return counts.join(med, "seller_id").select(
+        "seller_id", "reviews", "median_hours",
+        percent(F.col("_d1"), F.col("reviews"), None).alias("within_24h_pct"),
+        percent(F.col("_d3"), F.col("reviews"), None).alias("within_72h_pct"))
+
+
 def complaint_terms(reviews: DataFrame, top: int = 50, min_length: int = 3) -> DataFrame:
     """The most frequent words of one-star review messages, by number of reviews using them."""
     msg = F.col("review_comment_message")
@@ -571,5 +596,9 @@ def review_response_time_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_response_time(_t(spark, base_dir, "order_reviews"))
 
 
+def seller_review_response_sla_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seller_review_response_sla(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "order_reviews"))
+
+
 def complaint_terms_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return complaint_terms(_t(spark, base_dir, "order_reviews"))
