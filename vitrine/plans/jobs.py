@@ -42,7 +42,7 @@ RELATIONS = [
 
 
 # Layout version of kept state (checkpoints, targets, sinks); a new version starts clean.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
