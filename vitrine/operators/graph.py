@@ -11,19 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint_dir, write_and_read
+from vitrine.session import checkpoint_dir, remove_made_here, write_and_read
 
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Write each iterate as a table in the checkpoint folder and read it back.
+class _Iterates:
+    """Writes each iterate as a table in the checkpoint folder and reads it back.
 
     Every round reads the previous iterate more than once, so the plan would
     double per round; a written table also survives the loss of executors, and
     unlike ``checkpoint()`` it starts the next round with size statistics taken
-    from its files instead of join estimates compounded over all rounds.
+    from its files instead of join estimates compounded over all rounds.  Once a
+    new iterate is written, the one before the previous is no longer read and
+    its folder is removed.
     """
-    return write_and_read(df)
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        out, path = write_and_read(df)
+        self.paths.append(path)
+        while len(self.paths) > 2:
+            remove_made_here(self.spark, self.paths.pop(0))
+        return out
 
 
 def connected_components(incidence: DataFrame, basket: str, item: str,
@@ -36,6 +48,7 @@ def connected_components(incidence: DataFrame, basket: str, item: str,
     chains.  Ends when a round changes no label.
     """
     checkpoint_dir(incidence.sparkSession)
+    iterates = _Iterates(incidence.sparkSession)
     inc = incidence.select(F.col(basket).alias("b"), F.col(item).alias("v")).distinct().cache()
     labels = inc.select("v").distinct().withColumn("label", F.col("v"))
     for _ in range(max_iterations):
@@ -46,7 +59,7 @@ def connected_components(incidence: DataFrame, basket: str, item: str,
         jump = stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.v"), "left")
         new = jump.select(F.col("s.v").alias("v"),
                           F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        new = _cut(new)
+        new = iterates.cut(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = new
@@ -66,6 +79,7 @@ def basket_pagerank(incidence: DataFrame, basket: str, item: str, damping: float
     change is below ``tolerance``.
     """
     checkpoint_dir(incidence.sparkSession)
+    iterates = _Iterates(incidence.sparkSession)
     inc = incidence.select(F.col(basket).alias("b"), F.col(item).alias("v")).distinct()
     size = inc.groupBy("b").agg(F.count(F.lit(1)).alias("k"))
     nodes = inc.join(size, "b").groupBy("v").agg(
@@ -74,7 +88,7 @@ def basket_pagerank(incidence: DataFrame, basket: str, item: str, damping: float
     if n == 0:
         return nodes.select(F.col("v").alias(item), F.lit(None).cast("double").alias("rank"))
     multi = inc.join(size.where(F.col("k") > 1), "b").select("b", "v").cache()
-    ranks = _cut(nodes.select("v", "W", "nb", F.lit(1.0 / n).alias("rank")))
+    ranks = iterates.cut(nodes.select("v", "W", "nb", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
     dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
@@ -86,7 +100,7 @@ def basket_pagerank(incidence: DataFrame, basket: str, item: str, damping: float
                        (F.lit(base) + F.lit(damping) * (
                            F.coalesce("sum_s", F.lit(0.0)) - F.col("nb") * F.col("x")
                            + F.lit(dangling / n))).alias("rank")))
-        new = _cut(new)
+        new = iterates.cut(new)
         # One pass over the written iterate gives the change and the next dangling mass.
         delta, dangling = new.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),

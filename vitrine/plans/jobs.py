@@ -20,7 +20,7 @@ from vitrine.operators.tables import upsert
 from vitrine.plans.clean import DELIVERED, parse_order_times
 from vitrine.operators.relational import small_sorted
 from vitrine.plans.reports import reports_from_tables
-from vitrine.session import new_run_dir, work_dir
+from vitrine.session import new_run_dir, remove_made_here, work_dir
 from vitrine.sources.csv_io import (read_dialect_csv, report_file_summary, write_dialect_csv,
                                     write_report_csv)
 from vitrine.sources.tables import (ORDER_TIME_COLUMNS, RAW_TABLES, load_catalog,
@@ -162,6 +162,7 @@ def incremental_daily_load(spark: SparkSession, base_dir: str, days_per_batch: i
          .parquet(f"{root}/target"))
         spark.createDataFrame([(d,) for d in batch], "day date").write.mode("append").parquet(
             f"{root}/finished_days")
+    remove_made_here(spark, staging)
     if not days and not finished:
         return spark.createDataFrame([], "purchase_date date, orders bigint, distinct_orders bigint")
     target = spark.read.parquet(f"{root}/target")

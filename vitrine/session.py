@@ -67,13 +67,30 @@ def work_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/vitrine"
 
 
+# Folders this process created; only these may be removed again.
+_MADE_HERE: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, so concurrent runs never collide."""
-    return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def remove_made_here(spark: SparkSession, path: str) -> None:
+    """Deletes a folder created earlier in this process by this library (and nothing else)."""
+    if path not in _MADE_HERE:
+        raise ValueError(f"{path} was not created by this run")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _MADE_HERE.discard(path)
 
 
-def write_and_read(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as Parquet in a fresh folder under the checkpoint dir and read it back.
+def write_and_read(df: DataFrame) -> tuple[DataFrame, str]:
+    """Materialize ``df`` as Parquet in a fresh folder under the checkpoint dir and read it
+    back; returns the new DataFrame and its folder.
 
     This cuts the lineage (a lost executor does not force recomputing earlier
     steps) and gives the next plan statistics measured from the written files.
@@ -81,4 +98,5 @@ def write_and_read(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/vitrine-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    _MADE_HERE.add(path)
+    return spark.read.parquet(path), path
