@@ -209,3 +209,26 @@ def test_components_on_real_lines(spark, base):
     expect = [(p, c, int(sizes[c])) for p, c in comp.items()]
     assert_same_rows(copurchase.copurchase_components_query(spark, base),
                      (["product_id", "component", "component_size"], expect))
+
+
+def test_product_rank_on_real_lines(spark):
+    base = data_dir("sf0.001")
+    lines = pdt(base, "order_lines")[["order_id", "product_id"]].drop_duplicates()
+    nodes = sorted(lines.product_id.unique())
+    ix = {p: i for i, p in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for _, grp in lines.groupby("order_id").product_id:
+        ps = [ix[p] for p in grp]
+        for a in ps:
+            for b in ps:
+                if a != b:
+                    w[a, b] += 1
+    deg = w.sum(axis=0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        x = np.where(deg > 0, r / np.where(deg > 0, deg, 1), 0)
+        r = 0.15 / n + 0.85 * (w @ x + r[deg == 0].sum() / n)
+    got = {row.product_id: row.rank for row in copurchase.product_rank_query(spark, base).collect()}
+    assert set(got) == set(nodes)
+    assert max(abs(got[p] - r[ix[p]]) / r[ix[p]] for p in nodes) < 1e-4
