@@ -116,7 +116,10 @@ def pair_counts(incidence: DataFrame, basket: str, item: str, min_baskets: int)
     ``min_baskets`` baskets.
 
     A pair can only reach the threshold if both items do, so items in fewer
-    baskets are removed before the baskets are expanded into pairs.
+    baskets are removed before the baskets are expanded into pairs.  A basket
+    with very many such items is one hot key of the self-join; AQE's skew-join
+    handling splits it over several tasks, and the pair counts are combined
+    map-side before their shuffle.
     """
     inc = incidence.select(F.col(basket).alias("b"), F.col(item).alias("v")).distinct()
     frequent = inc.groupBy("v").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= min_baskets)
