@@ -80,6 +80,8 @@ def test_csv_round_trip_is_exact(spark, scratch):
     base = data_dir("odd")
     back = jobs.csv_ingest_roundtrip(spark, base, scratch)
     assert multiset(back) == multiset(read_table(spark, base, "order_reviews"))
+    parts = [f for f in os.listdir(scratch + "/reviews_csv") if f.startswith("part-")]
+    assert len(parts) == 1
 
 
 def test_csv_dialect_hard_text(spark, scratch):
@@ -87,7 +89,7 @@ def test_csv_dialect_hard_text(spark, scratch):
     rows = [("r1", 'he said "no", then\nleft ', 5), ("r2", "  ", 1), ("r3", "NA", 2), ("r4", None, None),
             ("r5", "a\\", 3)]
     df = spark.createDataFrame(rows, "review_id string, msg string, score int")
-    write_dialect_csv(df.repartition(3), scratch + "/c")
+    write_dialect_csv(df.repartition(3), scratch + "/c", single_file_rows=0)
     first = sorted(f for f in os.listdir(scratch + "/c") if f.startswith("part-"))[0]
     assert open(os.path.join(scratch, "c", first), encoding="utf-8").read().startswith('﻿"review_id"')
     back = read_dialect_csv(spark, scratch + "/c", {"score": "int"})
