@@ -156,8 +156,8 @@ def fit_private_numbers(docs: DataFrame, id_col: str, text: str, sample_rows: in
     found = map_texts(drawn, [id_col], text, "rows array<array<double>>", examples).select(
         F.explode("rows").alias("row")).collect()
     model = BoostedTrees()
-    data = np.array([r.row for r in found]).reshape(len(found), -1)
-    if len(data) and 0 < data[:, -1].sum() < len(data):
+    data = np.array([r.row for r in found] or [[0.0]])
+    if 0 < data[:, -1].sum() < len(data):
         held = np.arange(len(data)) % 4 == 3
         model.fit(data[~held, :-1], data[~held, -1])
         model.calibrate(data[held, :-1], data[held, -1], precision)
