@@ -5,6 +5,9 @@ pandas reads each Parquet file in row order, which the category lookup rule
 """
 
 import os
+import re
+import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -13,6 +16,7 @@ import pytest
 
 from tests.support import assert_same_rows, data_dir
 from vitrine.plans import analytics, clean, copurchase, enrich, jobs, reports
+from vitrine.plans import reviews as reviews_plan
 
 MEASURES = ["product_name_lenght", "product_description_lenght", "product_photos_qty", "product_weight_g",
             "product_length_cm", "product_height_cm", "product_width_cm"]
@@ -232,3 +236,47 @@ def test_product_rank_on_real_lines(spark):
     got = {row.product_id: row.rank for row in copurchase.product_rank_query(spark, base).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[p] - r[ix[p]]) / r[ix[p]] for p in nodes) < 1e-4
+
+
+def test_category_price_bands(spark, base):
+    lines = pdt(base, "order_lines").drop_duplicates()
+    joined = lines.merge(translated(base)[["product_id", "category_en"]], on="product_id")
+    expect = []
+    for name, prices in joined.groupby("category_en")["price"]:
+        q = [float(np.quantile(prices, p)) for p in (0.25, 0.5, 0.75)]
+        shares = np.bincount(np.searchsorted(q, prices), minlength=4) * 100 / len(prices)
+        expect.append((name, len(prices), *q, *shares.tolist()))
+    assert_same_rows(analytics.category_price_bands_query(spark, base), (
+        ["category_en", "lines", "q1", "median", "q3", "band1_pct", "band2_pct", "band3_pct", "band4_pct"], expect))
+
+
+def test_review_title_terms(spark, base):
+    reviews = pdt(base, "order_reviews")
+    reviews = reviews[reviews.review_score.notna() & reviews.review_comment_title.notna() & (reviews.review_comment_title != "Sem título")]
+    counts = Counter((int(r.review_score), w) for r in reviews.itertuples() for w in set(
+        re.findall(r"[^\W_]+", unicodedata.normalize("NFC", r.review_comment_title).lower())) if len(w) > 2)
+    expect = [(score, rank, term, n) for score in range(1, 6) for rank, (n, term) in enumerate(sorted(
+        ((-n, t) for (s, t), n in counts.items() if s == score))[:50], start=1)]
+    assert_same_rows(analytics.review_title_terms_query(spark, base), (
+        ["review_score", "rank", "term", "reviews"], [(s, r, t, -n) for s, r, t, n in expect]))
+
+
+def test_near_duplicate_reviews_against_all_pairs(spark):
+    """At least nine in ten pairs of texts at the threshold share a group."""
+    base = data_dir("sf0.01")
+    groups = {r.review_comment_message: r.group_id for r in reviews_plan.near_duplicate_reviews(spark, base).collect()}
+    texts = {r.norm: r.review_comment_message for r in reviews_plan.normalized_messages(
+        spark.read.parquet(f"{base}/order_reviews.parquet")).collect()}
+    holders, sets, pairs, together = defaultdict(list), [], 0, 0
+    for text, message in texts.items():
+        found = re.findall(r"[^\W_]+", text)
+        own = set(found) | set(zip(found, found[1:]))
+        for other, common in Counter(j for x in own for j in holders[x]).items():
+            if common / (len(own) + len(sets[other][0]) - common) >= reviews_plan.SIMILARITY:
+                pairs += 1
+                group = groups.get(message)
+                together += group is not None and group == groups.get(sets[other][1])
+        for x in own:
+            holders[x].append(len(sets))
+        sets.append((own, message))
+    assert together >= 0.9 * pairs > 0

@@ -89,7 +89,7 @@ def test_csv_dialect_hard_text(spark, scratch):
     rows = [("r1", 'he said "no", then\nleft ', 5), ("r2", "  ", 1), ("r3", "NA", 2), ("r4", None, None),
             ("r5", "a\\", 3)]
     df = spark.createDataFrame(rows, "review_id string, msg string, score int")
-    write_dialect_csv(df.repartition(3), scratch + "/c", single_file_rows=0)
+    write_dialect_csv(df.repartition(3), scratch + "/c")
     first = sorted(f for f in os.listdir(scratch + "/c") if f.startswith("part-"))[0]
     assert open(os.path.join(scratch, "c", first), encoding="utf-8").read().startswith('﻿"review_id"')
     back = read_dialect_csv(spark, scratch + "/c", {"score": "int"})
@@ -134,3 +134,24 @@ def test_jobs_on_empty_orders(spark, scratch):
     assert reports.long_receivables_query(spark, base).collect()[0].pct_do_gmv is None
     assert [r.value for r in analytics.order_value_deciles_query(spark, base).collect()] == [None] * 9
     assert reports.gmv_summary_query(spark, base).first().gmv_total_brl == 0.0
+
+
+def test_incremental_load_takes_late_rows(spark, scratch):
+    orders = read_table(spark, data_dir("sf0.001"), "shop_orders").orderBy("order_id")
+    half, full = f"{scratch}/shop_orders.parquet", orders.collect()
+    spark.conf.set("vitrine.work.dir", f"{scratch}/state")
+    spark.createDataFrame(full[::2], orders.schema).write.parquet(half)
+    jobs.incremental_daily_load(spark, scratch)
+    spark.createDataFrame(full[1::2], orders.schema).write.mode("append").parquet(half)
+    got = multiset(jobs.incremental_daily_load(spark, scratch))
+    spark.conf.set("vitrine.work.dir", f"{scratch}/fresh")
+    assert got == multiset(jobs.incremental_daily_load(spark, data_dir("sf0.001")))
+
+
+def test_missing_column_is_noticed_after_a_rewrite(spark, scratch):
+    sellers = read_table(spark, data_dir("sf0.001"), "sellers")
+    sellers.write.parquet(f"{scratch}/sellers.parquet")
+    assert read_table(spark, scratch, "sellers").count() == sellers.count()
+    sellers.drop("seller_state").write.mode("overwrite").parquet(f"{scratch}/sellers.parquet")
+    with pytest.raises(MissingColumnError, match="seller_state"):
+        read_table(spark, scratch, "sellers")

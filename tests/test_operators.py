@@ -18,12 +18,11 @@ def _values(seed=3, n=400):
     return rows
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_exact_percentiles_match_numpy(spark, inline):
+def test_exact_percentiles_match_numpy(spark):
     rows = _values()
     df = spark.createDataFrame(rows, "k string, v double")
     probs = [0.0, 0.1, 0.5, 0.9, 1.0]
-    got = exact_percentiles(df, ["k"], "v", probs, inline_limit=10**9 if inline else 0).collect()
+    got = exact_percentiles(df, ["k"], "v", probs).collect()
     got = {r.k: [r[f"p{i}"] for i in range(len(probs))] + [r.n] for r in got}
     expect = {}
     for k in {k for k, _ in rows}:
@@ -37,28 +36,23 @@ def test_exact_percentiles_match_numpy(spark, inline):
 
 def test_global_median_without_keys(spark):
     df = spark.createDataFrame([(float(v),) for v in [5, 1, 3, 2]] + [(None,)], "v double")
-    for limit in (0, 10**9):
-        assert exact_percentiles(df, [], "v", [0.5], inline_limit=limit).first().p0 == 2.5
+    assert exact_percentiles(df, [], "v", [0.5]).first().p0 == 2.5
 
 
-@pytest.mark.parametrize("inline_rows", [0, 10**6])
-def test_positions_and_running_sums(spark, inline_rows):
+def test_positions_and_running_sums(spark):
     rows = [(i % 7, float(i)) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, v double")
-    out = with_global_position(df, [F.desc("v")], sum_col="v", partitions=5,
-                               inline_rows=inline_rows).orderBy("_pos").collect()
+    out = with_global_position(df, [F.desc("v")], sum_col="v", partitions=5).orderBy("_pos").collect()
     assert [r._pos for r in out] == list(range(200))
     assert [r.v for r in out] == sorted((v for _, v in rows), reverse=True)
     assert out[-1]._cum == sum(v for _, v in rows)
 
 
-@pytest.mark.parametrize("inline_rows", [0, 10**6])
-def test_previous_row_per_group(spark, inline_rows):
+def test_previous_row_per_group(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["x", "y", "z"]), rnd.randint(0, 1000), f"id{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, t int, id string")
-    got = {r.id: r.prev_id for r in with_previous(df, ["g"], ["t", "id"], ["id"], partitions=4,
-                                                             inline_rows=inline_rows).collect()}
+    got = {r.id: r.prev_id for r in with_previous(df, ["g"], ["t", "id"], ["id"], partitions=4).collect()}
     expect = {}
     for g in "xyz":
         seq = sorted((t, i) for gg, t, i in rows if gg == g)
@@ -67,11 +61,9 @@ def test_previous_row_per_group(spark, inline_rows):
     assert got == expect
 
 
-@pytest.mark.parametrize("inline_rows", [0, 10**6])
-def test_ntile_sizes(spark, inline_rows):
+def test_ntile_sizes(spark):
     df = spark.createDataFrame([(i,) for i in range(23)], "v int")
-    got = sorted((r.v, r.q) for r in with_ntile(df, [F.asc("v")], 5, "q", partitions=3,
-                                                inline_rows=inline_rows).collect())
+    got = sorted((r.v, r.q) for r in with_ntile(df, [F.asc("v")], 5, "q", partitions=3).collect())
     sizes = [sum(1 for _, q in got if q == b) for b in range(1, 6)]
     assert sizes == [5, 5, 5, 4, 4]
     assert [q for _, q in got] == sorted(q for _, q in got)

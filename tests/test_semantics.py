@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from vitrine.functions import times
 from vitrine.functions.numbers import at_least, percent, round_half_even
 from vitrine.functions.text import city_key, complaint_reason, installment_label, nfc_lower, words
 from vitrine.functions.times import floor_days, hours_between, parse_time
@@ -109,3 +111,20 @@ def test_top10_ties_break_by_name(spark):
     lines = spark.createDataFrame([(f"p{i}", 10.0) for i in range(11)], "product_id string, price double")
     got = [tuple(r) for r in top10_categories(lines, translated).collect()]
     assert got == [(c, 10.0, 9.09) for c in cats[:10]]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
+def test_elapsed_time_ignores_clock_changes_of_the_session_zone(spark, zone):
+    """That zone's clock jumped from 00:00 to 01:00 on 2017-10-15."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([("2017-10-15 00:00:00", "2017-10-16 00:30:00"), ("2017-10-15 00:30:00", "2017-10-15 00:00:00"),
+                                    ("2017-10-15 00:00:00\n", None)], "a string, b string")
+        a, b = times.parse_time("a"), times.parse_time("b")
+        got = df.select(times.hours_between(a, b), times.floor_days(a, b), times.at_least_one_day_late(b, a),
+                        times.hour_start(a).cast("string"), a.isNull()).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in got] == [(24.5, 1, True, "2017-10-15 00:00:00", False), (-0.5, -1, False, "2017-10-15 00:00:00", False),
+                                       (None, None, False, None, True)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text layouts: yyyy-MM-dd HH:mm:ss, or the same with T between date and time.
-TIME_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+TIME_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -34,8 +34,24 @@ def unparseable(col: str | Column) -> Column:
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Elapsed microseconds from ``start`` to ``end`` (null when either is null)."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    """Elapsed microseconds from ``start`` to ``end`` (null when either is null).
+
+    Subtracting zone-less timestamps never consults the session time zone, unlike
+    ``timestamp_diff``; the parts of the interval then add up to the total.
+    """
+    gap = _c(end) - _c(start)
+
+    def part(unit: str) -> Column:
+        return F.extract(F.lit(unit), gap)
+
+    seconds = part("DAY") * 86_400 + part("HOUR") * 3_600 + part("MINUTE") * 60
+    return seconds.cast("bigint") * 1_000_000 + (part("SECOND") * 1_000_000).cast("bigint")
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The full hour a timestamp lies in, by its own clock."""
+    c = _c(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:

@@ -38,8 +38,7 @@ class _Iterates:
         return out
 
 
-def connected_components(incidence: DataFrame, basket: str, item: str,
-                         max_iterations: int = 1000) -> DataFrame:
+def connected_components(incidence: DataFrame, basket: str, item: str) -> DataFrame:
     """(item, component): the smallest item id of the item's component.
 
     Min-label propagation through baskets (each basket takes the least label of
@@ -51,7 +50,7 @@ def connected_components(incidence: DataFrame, basket: str, item: str,
     iterates = _Iterates(incidence.sparkSession)
     inc = incidence.select(F.col(basket).alias("b"), F.col(item).alias("v")).distinct().cache()
     labels = inc.select("v").distinct().withColumn("label", F.col("v"))
-    for _ in range(max_iterations):
+    while True:
         basket_min = inc.join(labels, "v").groupBy("b").agg(F.min("label").alias("bl"))
         via_baskets = inc.join(basket_min, "b").groupBy("v").agg(F.min("bl").alias("nl"))
         stepped = labels.join(via_baskets, "v", "left").select(
@@ -69,7 +68,7 @@ def connected_components(incidence: DataFrame, basket: str, item: str,
 
 
 def basket_pagerank(incidence: DataFrame, basket: str, item: str, damping: float = 0.85,
-                    tolerance: float = 1e-6, max_iterations: int = 300) -> DataFrame:
+                    tolerance: float = 1e-5) -> DataFrame:
     """(item, rank): PageRank of the item graph whose link weight w(i, j) counts the baskets
     holding both i and j; items without links spread their rank evenly over all items.
 
@@ -91,7 +90,7 @@ def basket_pagerank(incidence: DataFrame, basket: str, item: str, damping: float
     ranks = iterates.cut(nodes.select("v", "W", "nb", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
     dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
+    while True:
         x = ranks.select("v", F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(0.0).alias("x"))
         s_b = multi.join(x, "v").groupBy("b").agg(F.sum("x").alias("S"))
         walk = multi.join(s_b, "b").groupBy("v").agg(F.sum("S").alias("sum_s"))

@@ -18,11 +18,6 @@ from vitrine.session import checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition index << 33 | row number in partition
 
-# Up to this many rows one task sorts them in a single window; beyond it the
-# range-partitioned path below is used.  Like a broadcast threshold, the choice
-# is made on a measured row count.
-INLINE_ROWS = 1_000_000
-
 
 def _stable_sorted(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
@@ -38,19 +33,12 @@ def _stable_sorted(df: DataFrame, order: list[Column], partitions: int | None) -
 
 
 def with_global_position(df: DataFrame, order: list[Column], sum_col: str | None = None,
-                         partitions: int | None = None, inline_rows: int = INLINE_ROWS) -> DataFrame:
+                         partitions: int | None = None) -> DataFrame:
     """Adds ``_pos`` (0-based position in ``order``) and, with ``sum_col``, ``_cum``:
     the running sum of ``sum_col`` up to and including the row.
 
     ``order`` should be a total order (end it with a unique key) when ties matter.
     """
-    if inline_rows > 0 and df.count() <= inline_rows:
-        w = Window.orderBy(*order)
-        out = df.withColumn("_pos", F.row_number().over(w) - 1)
-        if sum_col:
-            out = out.withColumn("_cum", F.sum(sum_col).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        return out
     tagged = _stable_sorted(df, order, partitions)
     agg = [F.count(F.lit(1)).alias("_n")]
     if sum_col:
@@ -73,7 +61,7 @@ def with_global_position(df: DataFrame, order: list[Column], sum_col: str | None
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
-                  partitions: int | None = None, inline_rows: int = INLINE_ROWS) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Adds ``prev_<c>`` for each column in ``carry``: its value on the previous row of the
     same ``keys`` group in ``order`` (null on a group's first row).
 
@@ -81,11 +69,8 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     to the row numbered one less, which is its predecessor when the keys agree.
     No group, however large, has to fit in one task.
     """
-    if inline_rows > 0 and df.count() <= inline_rows:
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        return df.withColumns({f"prev_{c}": F.lag(c).over(w) for c in carry})
     cols = [F.col(c).asc_nulls_first() for c in keys + order]
-    pos = with_global_position(df, cols, partitions=partitions, inline_rows=0)
+    pos = with_global_position(df, cols, partitions=partitions)
     prev = pos.select((F.col("_pos") + 1).alias("_pos"),
                       *[F.col(k).alias(f"_pk_{k}") for k in keys],
                       *[F.col(c).alias(f"prev_{c}") for c in carry])
@@ -98,14 +83,11 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
 
 
 def with_ntile(df: DataFrame, order: list[Column], buckets: int, out: str,
-               partitions: int | None = None, inline_rows: int = INLINE_ROWS) -> DataFrame:
+               partitions: int | None = None) -> DataFrame:
     """Numbers rows 1..buckets in ``order`` into groups of sizes as equal as possible,
     earlier groups taking the extra rows (the rule of SQL NTILE)."""
-    n = df.count()
-    if inline_rows > 0 and n <= inline_rows:
-        return df.withColumn(out, F.ntile(buckets).over(Window.orderBy(*order)).cast("int"))
-    pos = with_global_position(df, order, partitions=partitions, inline_rows=0)
-    q, r = divmod(n, buckets)
+    pos = with_global_position(df, order, partitions=partitions)
+    q, r = divmod(pos.count(), buckets)  # counts the checkpointed rows, not the input again
     i = F.col("_pos")
     big = F.lit(r * (q + 1))
     group = F.when(i < big, F.floor(i / F.lit(q + 1)) + 1)

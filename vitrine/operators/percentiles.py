@@ -5,11 +5,9 @@ at position p*(n-1), interpolated between the two closest ranks.  The median is
 p = 0.5, the mean of the two middle values for an even n.
 
 Values are first collapsed to (group, value, count), so repeated values cost one
-row.  When the number of distinct (group, value) rows is small, Spark's own
-``percentile`` aggregate (with the count as frequency) finishes the job from
-those counts.  Beyond that bound the counts are put in a global order
-(:mod:`vitrine.operators.ordering`), each group's target ranks are located from
-the running counts, and only the rows holding those ranks are joined back.
+row.  The counts are put in a global order (:mod:`vitrine.operators.ordering`),
+each group's target ranks are located from the running counts, and only the rows
+holding those ranks are joined back.
 """
 
 from __future__ import annotations
@@ -19,32 +17,16 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import with_global_position
 
-# Distinct (group, value) rows up to which the counts are aggregated in memory.
-INLINE_DISTINCT_LIMIT = 2_000_000
-
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                      inline_limit: int = INLINE_DISTINCT_LIMIT) -> DataFrame:
+                      weight: str | None = None) -> DataFrame:
     """One row per group with a non-null value: ``keys``, then ``p0, p1, ...`` (one per prob)
-    and ``n`` (the number of non-null values)."""
+    and ``n`` (the number of non-null values).  ``weight`` names a column with the number of
+    values a row stands for."""
     freq = (df.where(F.col(value).isNotNull())
-            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    if freq.count() <= inline_limit:
-        return _inline(freq, keys, value, probs)
-    return _distributed(freq, keys, value, probs)
-
-
-def _inline(freq: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
-    pct = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(p)) for p in probs]),
-                       F.col("_c"))
-    grouped = freq.groupBy(*keys) if keys else freq.groupBy()
-    out = grouped.agg(pct.alias("_ps"), F.sum("_c").alias("n"))
-    return out.select(*keys, *[F.col("_ps")[i].alias(f"p{i}") for i in range(len(probs))], "n")
-
-
-def _distributed(freq: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+            .groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c")))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
-    pos = (with_global_position(freq, order, sum_col="_c", inline_rows=0)
+    pos = (with_global_position(freq, order, sum_col="_c")
            .withColumn("_end", F.col("_cum"))
            .withColumn("_start", F.col("_cum") - F.col("_c")))
     groups = pos.groupBy(*keys).agg(F.min("_start").alias("_g0"), F.sum("_c").alias("n"))
@@ -73,11 +55,8 @@ def _distributed(freq: DataFrame, keys: list[str], value: str, probs: list[float
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"))
     interp = both.withColumn(
         "_p", F.col("_lo") + (F.col("_r") - F.floor("_r")) * (F.col("_hi") - F.col("_lo")))
-    wide = interp.groupBy(*keys, "n").agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_p"))).alias(f"p{i}") for i in range(len(probs))])
+    # Without keys this is one row, with nulls if there are no values.
+    wide = interp.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_i") == i, F.col("_p"))).alias(f"p{i}") for i in range(len(probs))],
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"))
     return wide.select(*keys, *[f"p{i}" for i in range(len(probs))], "n")
-
-
-def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
-    """Exact interpolated median per group (``keys`` may be empty for one global row)."""
-    return exact_percentiles(df, keys, value, [0.5]).withColumnRenamed("p0", out)

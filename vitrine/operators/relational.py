@@ -34,11 +34,6 @@ def first_rows_per_group(df: DataFrame, keys: list[str], order: list[Column], k:
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exactly repeated rows once (null equals null, NaN equals NaN)."""
-    return df.dropDuplicates()
-
-
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Puts global aggregates of exactly one row each next to each other in one row.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import MONEY, money, money_sum, percent
-from vitrine.functions.text import MESSAGE_PLACEHOLDER, city_key, nfc_lower, words
+from vitrine.functions.text import MESSAGE_PLACEHOLDER, TITLE_PLACEHOLDER, city_key, nfc_lower, words
 from vitrine.functions.times import (at_least_one_day_late, days_between, floor_days,
                                      hours_between, month_bucket, month_index, parse_time)
 from vitrine.operators.ordering import with_global_position, with_ntile, with_previous
@@ -147,10 +147,9 @@ def late_delivery_by_category(lines: DataFrame, orders_raw: DataFrame,
 
 def top_products_per_category(lines: DataFrame, translated: DataFrame, k: int = 3) -> DataFrame:
     """The k products with the most revenue in each English category."""
-    revenue = (lines.distinct().select("product_id", "price")
-               .join(translated.select("product_id", "category_en"), "product_id")
-               .groupBy("category_en", "product_id")
-               .agg(F.coalesce(money_sum("price"), F.lit(0.0)).alias("revenue")))
+    per_product = lines.distinct().groupBy("product_id").agg(
+        F.coalesce(money_sum("price"), F.lit(0.0)).alias("revenue"))
+    revenue = per_product.join(translated.select("product_id", "category_en"), "product_id")
     ranked = first_rows_per_group(revenue, ["category_en"],
                                   [F.desc("revenue"), F.asc("product_id")], k)
     return ranked.select("category_en", F.col("rank").cast("int"), "product_id", "revenue")
@@ -476,6 +475,35 @@ def complaint_terms(reviews: DataFrame, top: int = 50, min_length: int = 3) -> D
                        .cast("int").alias("rank"), "term", "reviews")
 
 
+def review_title_terms(reviews: DataFrame, top: int = 50, min_length: int = 3) -> DataFrame:
+    """The most frequent words of review titles for each score, by number of reviews using them."""
+    title = F.col("review_comment_title")
+    rows = reviews.where(F.col("review_score").isNotNull() & title.isNotNull() & (title != F.lit(TITLE_PLACEHOLDER)))
+    terms = rows.select("review_score", F.explode(F.array_distinct(words(nfc_lower(title)))).alias("term"))
+    counts = (terms.where(F.length("term") >= min_length)
+              .groupBy("review_score", "term").agg(F.count(F.lit(1)).alias("reviews")))
+    ranked = first_rows_per_group(counts, ["review_score"], [F.desc("reviews"), F.asc("term")], top)
+    return ranked.select("review_score", F.col("rank").cast("int"), "term", "reviews")
+
+
+def category_price_bands(lines: DataFrame, translated: DataFrame) -> DataFrame:
+    """Per English category: exact price quartiles of its order lines and the percentage of
+    lines up to the first quartile, to the median, to the third quartile and above."""
+    # Lines are counted per product and price, so a best-selling product is a few rows of the join.
+    counted = lines.distinct().groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("_lines"))
+    priced = counted.join(translated.select("product_id", "category_en"), "product_id").groupBy(
+        "category_en", "price").agg(F.sum("_lines").alias("_lines"))
+    marks = exact_percentiles(priced.withColumnRenamed("_lines", "_n"), ["category_en"], "price", [0.25, 0.5, 0.75],
+                              weight="_n").drop("n")
+    edges = [F.lit(float("-inf")), F.col("p0"), F.col("p1"), F.col("p2"), F.lit(float("inf"))]
+    banded = priced.join(marks, "category_en").groupBy("category_en").agg(
+        F.sum("_lines").alias("lines"), *[F.first(f"p{i}").alias(name) for i, name in enumerate(("q1", "median", "q3"))],
+        *[F.sum(F.when((F.col("price") > low) & (F.col("price") <= high), F.col("_lines")).otherwise(0)).alias(f"_b{i}")
+          for i, (low, high) in enumerate(zip(edges, edges[1:]), start=1)])
+    return banded.select("category_en", "lines", "q1", "median", "q3",
+                         *[percent(F.col(f"_b{i}"), F.col("lines"), None).alias(f"band{i}_pct") for i in range(1, 5)])
+
+
 # ---------------------------------------------------------------- entries (spark, base_dir)
 
 def _t(spark, base_dir, name):
@@ -602,3 +630,11 @@ def seller_review_response_sla_query(spark: SparkSession, base_dir: str) -> Data
 
 def complaint_terms_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return complaint_terms(_t(spark, base_dir, "order_reviews"))
+
+
+def review_title_terms_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_title_terms(_t(spark, base_dir, "order_reviews"))
+
+
+def category_price_bands_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return category_price_bands(_t(spark, base_dir, "order_lines"), _translated(spark, base_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from vitrine.operators.tables import upsert
 from vitrine.plans.clean import DELIVERED, parse_order_times
 from vitrine.operators.relational import small_sorted
 from vitrine.plans.reports import reports_from_tables
-from vitrine.session import new_run_dir, remove_made_here, work_dir
+from vitrine.session import new_run_dir, remove_made_here, work_dir, write_and_read
 from vitrine.sources.csv_io import (read_dialect_csv, report_file_summary, write_dialect_csv,
                                     write_report_csv)
 from vitrine.sources.tables import (ORDER_TIME_COLUMNS, RAW_TABLES, load_catalog,
@@ -42,7 +43,7 @@ RELATIONS = [
 
 
 # Layout version of kept state (checkpoints, targets, sinks); a new version starts clean.
-STATE_VERSION = 4
+STATE_VERSION = 5
 
 
 def state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -134,9 +135,9 @@ def incremental_daily_load(spark: SparkSession, base_dir: str, days_per_batch: i
 
     The input is read once and staged by purchase date for this run; each batch
     of days then reads only its own staged partitions, overwrites exactly those
-    partitions of the target, and records the days as finished.  A restart skips
-    finished days and redoes a batch cut short, so rows are never lost or
-    doubled.  Rows whose purchase time does not parse go to a reject table.
+    partitions of the target, and records the days as finished with a digest of their rows.
+    A restart skips days whose rows are unchanged, loads days again that got late
+    rows and redoes a batch cut short, so rows are never lost or doubled.  Rows whose purchase time does not parse go to a reject table.
     ``stop_after_batches`` simulates a stop after that many batches.
     """
     root = state_dir(spark, "incremental_daily_load", base_dir)
@@ -151,8 +152,9 @@ def incremental_daily_load(spark: SparkSession, base_dir: str, days_per_batch: i
     good = staged.where(F.col("purchase_date").isNotNull()).drop("raw_purchase_text")
     finished = _finished_days(spark, root)
     # One row per calendar day: bounded by the calendar, not by the data volume.
-    days = [r[0] for r in good.select("purchase_date").distinct().orderBy("purchase_date").collect()]
-    pending = [d for d in days if d not in finished]
+    days = {r.purchase_date: r.digest for r in good.groupBy("purchase_date").agg(
+        F.sum(F.xxhash64(*good.columns).cast("decimal(20,0)")).cast("string").alias("digest")).collect()}
+    pending = sorted(d for d, digest in days.items() if finished.get(d) != digest)
     for i in range(0, len(pending), days_per_batch):
         if stop_after_batches is not None and i // days_per_batch >= stop_after_batches:
             break
@@ -160,8 +162,8 @@ def incremental_daily_load(spark: SparkSession, base_dir: str, days_per_batch: i
         (good.where(F.col("purchase_date").isin(batch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("purchase_date")
          .parquet(f"{root}/target"))
-        spark.createDataFrame([(d,) for d in batch], "day date").write.mode("append").parquet(
-            f"{root}/finished_days")
+        spark.createDataFrame([(d, days[d]) for d in batch], "day date, digest string").withColumn(
+            "loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/finished_days")
     remove_made_here(spark, staging)
     if not days and not finished:
         return spark.createDataFrame([], "purchase_date date, orders bigint, distinct_orders bigint")
@@ -170,11 +172,15 @@ def incremental_daily_load(spark: SparkSession, base_dir: str, days_per_batch: i
         F.count(F.lit(1)).alias("orders"), F.count_distinct("order_id").alias("distinct_orders"))
 
 
-def _finished_days(spark: SparkSession, root: str) -> set:
+def _finished_days(spark: SparkSession, root: str) -> dict:
+    """Digest of the rows each finished day was last loaded with; none before the first run."""
     try:
-        return {r[0] for r in spark.read.parquet(f"{root}/finished_days").distinct().collect()}
-    except Exception:
-        return set()
+        log = spark.read.parquet(f"{root}/finished_days")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return dict(log.groupBy("day").agg(F.max_by("digest", "loaded_at")).collect())
 
 
 # ---------------------------------------------------------------- keyed merges
@@ -303,15 +309,9 @@ def run_all_reports(spark: SparkSession, base_dir: str, out_dir: str | None = No
 def _run_reports(spark: SparkSession, base_dir: str,
                  out_dir: str | None) -> list[tuple[str, str, DataFrame]]:
     out = out_dir or state_dir(spark, "reports", base_dir)
-    # Every report is computed (and kept; each is a few hundred rows at most)
-    # before any earlier output is replaced, so a failure leaves old outputs whole.
-    computed, shared = [], []
-    for key, report in reports_from_tables(spark, base_dir, shared):
-        df = report.cache()
-        df.count()
-        computed.append((key, df))
-    for df in shared:
-        df.unpersist()
+    # Every report is computed before any earlier output is replaced, so a failure
+    # leaves old outputs whole.
+    computed = [(key, write_and_read(report)[0]) for key, report in reports_from_tables(spark, base_dir)]
     written = []
     for key, df in computed:
         path = f"{out}/{key}"

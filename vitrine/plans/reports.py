@@ -17,9 +17,10 @@ from vitrine.functions.text import (MESSAGE_PLACEHOLDER, complaint_reason, insta
 from vitrine.functions.times import month_bucket, parse_time
 from vitrine.operators.percentiles import exact_percentiles
 from vitrine.operators.relational import frequency, share_of_total, side_by_side, small_sorted
-from vitrine.plans.clean import parse_order_times
-from vitrine.plans.enrich import (delivered_orders, items_freight, order_master,
+from vitrine.plans.clean import clean_orders, clean_products, fill_review_placeholders, parse_order_times
+from vitrine.plans.enrich import (delivered_orders, items_freight, order_master, orders_monthly,
                                   products_translated, read_category_names)
+from vitrine.session import write_and_read
 from vitrine.sources.tables import read_table
 
 CREDIT_CARD = "credit_card"
@@ -168,12 +169,13 @@ def high_freight_items(items: DataFrame) -> DataFrame:
 def top10_categories(lines: DataFrame, translated: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
     """J: the k English categories with the most item revenue (price only) and their share
     of all item revenue, lines of unknown products included in the total."""
-    categorized = lines.select("product_id", "price").join(
-        translated.select("product_id", "category_en"), "product_id", "left")
+    # Summed per product first, so a best-selling product is one row of the join.
+    per_product = lines.groupBy("product_id").agg(F.sum(money("price")).alias("_rev"))
+    categorized = per_product.join(translated.select("product_id", "category_en"), "product_id")
     total = lines.agg(F.coalesce(money_sum("price"), F.lit(0.0)).alias("_total"))
     per_cat = (categorized.where(F.col("category_en").isNotNull())
                .groupBy(F.col("category_en").alias("categoria"))
-               .agg(F.coalesce(money_sum("price"), F.lit(0.0)).alias("receita_brl")))
+               .agg(F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("receita_brl")))
     top = per_cat.orderBy(F.desc("receita_brl"), F.asc("categoria")).limit(k)
     # ``top`` has at most k rows and ``total`` exactly one.
     ranked = top.crossJoin(total).select(
@@ -298,47 +300,48 @@ def one_star_reasons_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return one_star_reasons(complaint_labels(_t(spark, base_dir, "order_reviews")))
 
 
-def reports_from_tables(spark: SparkSession, base_dir: str,
-                        shared: list[DataFrame] | None = None) -> list[tuple[str, DataFrame]]:
-    """The thirteen reports, in export order, built over shared inputs read once.
+def stage_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The cleaned and the enriched tables, each written once and read back.
 
-    The narrow projections the reports need (parsed orders, payments, reviews,
-    line prices and freight, shoppers) are persisted with spill to disk, so a
-    whole run scans and parses each raw table once instead of once per report.
-    The persisted inputs are appended to ``shared`` so the caller can release
-    them when the reports are done.
+    Times are parsed, approvals imputed, review placeholders filled and product gaps
+    imputed; then categories are translated and freight ratios, delivered orders, purchase
+    months and the order master table are built from the cleaned tables.
     """
-    from pyspark import StorageLevel
-
     def keep(df: DataFrame) -> DataFrame:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if shared is not None:
-            shared.append(kept)
-        return kept
-
-    orders_raw = _t(spark, base_dir, "shop_orders")
-    orders = keep(parse_order_times(orders_raw).select(
-        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
-        "order_delivered_customer_date", "order_estimated_delivery_date"))
-    payments = keep(_t(spark, base_dir, "order_payments").select(
-        "order_id", "payment_type", "payment_installments", "payment_value"))
-    reviews = keep(_t(spark, base_dir, "order_reviews").select(
-        "review_id", "order_id", "review_score", "review_comment_message"))
-    lines = keep(_t(spark, base_dir, "order_lines").select("product_id", "price", "freight_value"))
-    shoppers = keep(_t(spark, base_dir, "shoppers").select("customer_id", "customer_unique_id", "customer_state"))
-    delivered = delivered_orders(orders)
-    translated = products_translated(_t(spark, base_dir, "products"), read_category_names(spark, base_dir))
+        return write_and_read(df)[0]
+
+    orders = keep(clean_orders(_t(spark, base_dir, "shop_orders")).drop("approval_imputed"))
+    reviews = keep(fill_review_placeholders(_t(spark, base_dir, "order_reviews")))
+    products = keep(clean_products(_t(spark, base_dir, "products")))
+    delivered = keep(delivered_orders(orders))
+    return {
+        "orders": orders,
+        "reviews": reviews,
+        "products": products,
+        "products_translated": keep(products_translated(products, read_category_names(spark, base_dir))),
+        "items_freight": keep(items_freight(_t(spark, base_dir, "order_lines"))),
+        "delivered_orders": delivered,
+        "orders_monthly": keep(orders_monthly(orders)),
+        "order_master": keep(order_master(delivered, reviews, _t(spark, base_dir, "shoppers"))),
+    }
+
+
+def reports_from_tables(spark: SparkSession, base_dir: str) -> list[tuple[str, DataFrame]]:
+    """The thirteen reports, in export order, read from the cleaned and enriched tables."""
+    made = stage_tables(spark, base_dir)
+    payments, shoppers = _t(spark, base_dir, "order_payments"), _t(spark, base_dir, "shoppers")
+    orders, reviews, lines = made["orders"], made["reviews"], made["items_freight"]
     return [
         ("A_gmv", gmv_summary(payments, orders, shoppers, _t(spark, base_dir, "sellers"))),
-        ("B_evolucao_mensal", monthly_revenue(orders_raw, payments)),
+        ("B_evolucao_mensal", monthly_revenue(_t(spark, base_dir, "shop_orders"), payments)),
         ("C_meios_pagamento", payment_methods(payments)),
         ("D_credito_vista_parcelado", card_installment_split(payments)),
         ("E_recebiveis_longos", long_receivables(payments)),
         ("F_distribuicao_notas", review_score_distribution(reviews)),
-        ("G_atraso_x_nota", delay_vs_score(order_master(delivered, reviews, shoppers))),
-        ("H_status_entrega", delivery_status(delivered)),
-        ("I_frete_alto", high_freight_items(items_freight(lines))),
-        ("J_top10_categorias", top10_categories(lines, translated)),
+        ("G_atraso_x_nota", delay_vs_score(made["order_master"])),
+        ("H_status_entrega", delivery_status(made["delivered_orders"])),
+        ("I_frete_alto", high_freight_items(lines)),
+        ("J_top10_categorias", top10_categories(lines, made["products_translated"])),
         ("K_recompra", repeat_purchase_rate(orders, shoppers)),
         ("L_distribuicao_estados", orders_by_state(orders, shoppers)),
         ("M_motivos_nota1", one_star_reasons(complaint_labels(reviews))),

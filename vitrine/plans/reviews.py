@@ -2,11 +2,13 @@
 
 Exact repeats are collapsed first (one row per distinct normalized text).  Each
 text becomes a set of word unigrams and bigrams, hashed into MinHash signatures
-(Spark ML ``MinHashLSH``).  Texts sharing a signature value in some hash table
-land in one bucket; instead of comparing all pairs in a bucket, every member is
-compared with the bucket's smallest text id (a star), the link is kept when the
-exact Jaccard similarity of the two sets reaches the threshold, and linked
-texts are grouped by connected components.
+(Spark ML ``MinHashLSH``).  The signature is cut into bands of several values, and
+texts that agree on a whole band land in one bucket, which unrelated texts hardly
+ever do.  Instead of comparing all pairs in a bucket, every member is compared with
+the bucket's smallest text id (a star); two texts that one bucket's smallest id does
+not link meet again in other bands.  A link is kept when the exact Jaccard
+similarity of the two sets reaches the threshold, and linked texts are grouped by
+connected components.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from vitrine.operators.graph import connected_components
 from vitrine.sources.tables import read_table
 
 SIMILARITY = 0.7
-HASH_TABLES = 6
+# Bands of the signature and hash values per band: at the threshold, two texts share a
+# band with a probability of over 99.99%.
+BANDS, BAND_ROWS = 30, 3
 SEED = 11
 
 
@@ -42,9 +46,10 @@ def near_duplicate_groups(reviews: DataFrame, similarity: float = SIMILARITY) ->
     toks = NGram(n=2, inputCol="w", outputCol="bi").transform(toks)
     toks = toks.withColumn("shingles", F.array_distinct(F.concat("w", "bi"))).where(F.size("shingles") > 0)
     tf = HashingTF(inputCol="shingles", outputCol="vec", numFeatures=1 << 20, binary=True).transform(toks)
-    lsh = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=HASH_TABLES, seed=SEED).fit(tf)
-    hashed = lsh.transform(tf).select("text_id", "shingles", F.posexplode("hashes").alias("t", "h"))
-    keyed = hashed.select("text_id", "t", F.col("h").cast("string").alias("h"))
+    lsh = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=BANDS * BAND_ROWS, seed=SEED).fit(tf)
+    signed = lsh.transform(tf).select("text_id", F.transform("hashes", lambda h: h.cast("string")).alias("values"))
+    keyed = signed.select("text_id", F.posexplode(F.array(*[
+        F.xxhash64(F.slice("values", b * BAND_ROWS + 1, BAND_ROWS)) for b in range(BANDS)])).alias("t", "h"))
     reps = keyed.groupBy("t", "h").agg(F.min("text_id").alias("rep"), F.count(F.lit(1)).alias("k")).where(
         F.col("k") > 1)
     star = keyed.join(reps, ["t", "h"]).where(F.col("text_id") != F.col("rep")).select(

@@ -44,20 +44,13 @@ def format_csv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(",", *fields).alias("value"))
 
 
-# Up to this many rows the CSV is written as one file by one task.
-SINGLE_FILE_ROWS = 1_000_000
-
-
-def write_dialect_csv(df: DataFrame, path: str, single_file_rows: int = SINGLE_FILE_ROWS) -> None:
+def write_dialect_csv(df: DataFrame, path: str) -> None:
     """Writes ``df`` as CSV in the input dialect.
 
-    Up to ``single_file_rows`` rows (a measured count) the output is one file;
-    beyond that it is written in parallel as one complete file per task, each
-    with the byte-order mark and the header line first, so any part can be read
-    on its own and the folder reads back as the same rows.
+    It is written in parallel as one complete file per task, each with the
+    byte-order mark and the header line first, so any part can be read on its own
+    and the folder reads back as the same rows.
     """
-    if df.count() <= single_file_rows:
-        df = df.coalesce(1)
     header = BOM + ",".join(_quoted_name(n) for n in df.columns)
 
     def with_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

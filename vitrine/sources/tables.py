@@ -111,24 +111,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     ])
 
 
-_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
-def _file_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in the files at ``path``, read from their footers once per
-    session and location (inferring it is a small Spark job of its own)."""
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _SCHEMAS:
-        _SCHEMAS[key] = spark.read.parquet(path).schema
-    return _SCHEMAS[key]
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table (Parquet) from ``base_dir`` with its columns checked."""
     if name not in RAW_TABLES:
         raise KeyError(f"unknown table {name}")
     path = table_path(base_dir, name)
-    return conform(spark.read.schema(_file_schema(spark, path)).parquet(path), name)
+    return conform(spark.read.parquet(path), name)
 
 
 def load_catalog(spark: SparkSession, base_dir: str,

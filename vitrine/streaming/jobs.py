@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.numbers import money
 from vitrine.plans.jobs import state_dir
 from vitrine.functions.text import MESSAGE_PLACEHOLDER, complaint_reason
-from vitrine.functions.times import parse_time
+from vitrine.functions.times import hour_start, parse_time
 from vitrine.sources.tables import conform, read_table, table_path
 
 SESSION_GAP_MINUTES = 30
@@ -149,7 +149,7 @@ def hourly_revenue(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments and revenue per hour of the order's purchase time (stream-static join)."""
     hours = (orders.select("order_id", parse_time("order_purchase_timestamp").alias("ts")).distinct()
              .where(F.col("ts").isNotNull())
-             .select("order_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start")))
+             .select("order_id", hour_start("ts").alias("window_start")))
     return (payments.join(hours, "order_id").groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("payments"), F.sum(money("payment_value")).alias("_rev"))
             .select("window_start", "payments", F.col("_rev").cast("double").alias("revenue")))
