@@ -103,25 +103,25 @@ def train(bags: np.ndarray, targets: np.ndarray, labels: list[str], epochs: int
             for parameter, slope, total in zip(parameters, slopes, seen):
                 total += slope**2
                 parameter -= rate * slope / np.sqrt(total)
-    calibrate(model, bags[tune], targets[tune])
+    calibrate(model, bags[tune], targets[tune], np.arange(len(bags))[tune] % (1 + len(PASSAGES)) == 0)
     return model
 
 
-def calibrate(model: LanguageModel, bags: np.ndarray, targets: np.ndarray, max_error: float = 0.01) -> None:
-    """Sets the temperature, and the rejection threshold: the least confidence, a half or
-    more, at which at most ``max_error`` of the accepted texts are wrong."""
-    losses = []
-    for t in np.geomspace(0.05, 20, 40):
-        model.temperature = float(t)
-        losses.append((-np.log(model.probabilities(bags)[np.arange(len(bags)), targets] + 1e-9).mean(), t))
-    model.temperature = float(min(losses)[1])
+def calibrate(model: LanguageModel, bags: np.ndarray, targets: np.ndarray, whole: np.ndarray,
+              max_loss: float = 0.001) -> None:
+    """Sets the temperature and the confidence under which a text is rejected.
+
+    The latter is a half, or less if that would reject more than ``max_loss`` of the whole
+    texts that are named rightly.
+    """
+    def loss(temperature: float) -> float:
+        model.temperature = float(temperature)
+        return float(-np.log(model.probabilities(bags)[np.arange(len(bags)), targets] + 1e-9).mean())
+
+    model.temperature = float(min(np.geomspace(0.05, 20, 40), key=loss))
     scores = model.probabilities(bags)
-    sure, right = scores.max(1), scores.argmax(1) == targets
-    for threshold in np.linspace(0.5, 0.95, 46):
-        accepted = sure >= threshold
-        if not accepted.any() or 1 - right[accepted].mean() <= max_error:
-            break
-    model.reject_below = float(threshold)
+    right = scores.max(1)[whole & (scores.argmax(1) == targets)]
+    model.reject_below = min(0.5, float(np.quantile(right, max_loss))) if len(right) else 0.5
 
 
 def fit_languages(docs: DataFrame, id_col: str, text: str, lang: str, per_language: int = 300) -> LanguageModel | None:
