@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.session import write_and_read
+from vitrine.session import remove_made_here, write_and_read
 
 LENGTH = 35
 SEED = 12
@@ -142,13 +142,15 @@ def remove_repeats(docs: DataFrame, id_col: str, text: str, length: int = LENGTH
 
     keyed = docs.select(F.col(id_col), F.xxhash64(text).alias("text_key"), F.col(text).cast("string").alias("_text"))
     own = [id_col, "text_key"]
-    found, _ = write_and_read(_map_rows(keyed, "place int, anchor bigint, around bigint", find_anchors))
-    # An anchor seen twice with equal surroundings everywhere is repeated in all its windows;
+    found, found_path = write_and_read(_map_rows(keyed, "place int, anchor bigint, around bigint", find_anchors))
+    # The keys found twice are written before they are joined, so that the join can split a
+    # hot key over several tasks.  An anchor seen twice with equal surroundings everywhere is repeated in all its windows;
     # with differing ones, its windows are compared one by one.
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("low"),
+    shared, _ = write_and_read(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("low"),
                                          F.max("around").alias("high")).where("n > 1").select(
-        F.col("anchor").alias("shared"), (F.col("low") == F.col("high")).alias("alike"))
+        F.col("anchor").alias("shared"), (F.col("low") == F.col("high")).alias("alike")))
     seeds, _ = write_and_read(found.join(shared, F.col("anchor") == F.col("shared")).select(*own, "place", "alike"))
+    remove_made_here(docs.sparkSession, found_path)
 
     def with_places(places: DataFrame, value: str) -> DataFrame:
         grouped = places.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).agg(
@@ -158,8 +160,8 @@ def remove_repeats(docs: DataFrame, id_col: str, text: str, length: int = LENGTH
 
     checked, _ = write_and_read(_map_rows(with_places(seeds.where("not alike"), "place"),
                                           "place int, window bigint", windows_to_check))
-    twice = checked.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        F.col("window").alias("twice"))
+    twice, _ = write_and_read(checked.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        F.col("window").alias("twice")))
     repeats = checked.join(twice, F.col("window") == F.col("twice")).select(
         *own, F.struct("place", F.lit(0).alias("before"), F.lit(length).alias("after")).alias("range")).union(
         seeds.where("alike").select(*own, F.struct("place", F.lit(length - seed).alias("before"), F.lit(length).alias("after"))))
