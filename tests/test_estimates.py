@@ -1,6 +1,7 @@
 """Queries whose output is bounded rather than fixed: sketches, samples, text groupings, models."""
 
 import collections
+import datetime as dt
 import re
 import unicodedata
 
@@ -124,3 +125,36 @@ def test_repurchase_scores_one_order_people(spark):
     base = data_dir("sf0.001")
     got = models.repurchase_propensity_query(spark, base).collect()
     assert got and all(0.0 <= r.p_repurchase <= 1.0 for r in got)
+
+
+def test_review_sentiment_auc(spark):
+    reviews_raw = read_table(spark, data_dir(BASE), "order_reviews")
+    scored = models.review_sentiment_model(reviews_raw)
+    labels = models.review_messages(reviews_raw).where("label is not null").select("review_id", "order_id", "label")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_unhappy", labelCol="label").evaluate(
+        scored.join(labels, ["review_id", "order_id"]))
+    assert auc >= 0.9
+    assert scored.where("p_unhappy is null or p_unhappy not between 0 and 1").isEmpty()
+
+
+def test_review_sentiment_without_past_reviews(spark):
+    # Made-up reviews, both written after the split time.
+    rows = [("r1", "o1", 1, None, "péssimo", "2018-06-01 00:00:00", None), ("r2", "o2", None, None, "...", "2018-06-02 00:00:00", None)]
+    schema = read_table(spark, data_dir("sf0.001"), "order_reviews").schema
+    got = models.review_sentiment_model(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(tuple(r) for r in got) == [("r1", "o1", 0.5), ("r2", "o2", 0.5)]
+
+
+def test_demand_forecast_beats_long_run_mean(spark):
+    orders_raw, shoppers = [read_table(spark, data_dir(BASE), n) for n in ["shop_orders", "shoppers"]]
+    got = {(r.customer_state, r.week_start): r.expected_orders for r in models.demand_forecast(orders_raw, shoppers).collect()}
+    states, weeks = {s for s, _ in got}, {w for _, w in got}
+    assert len(weeks) == 8 and len(got) == 8 * len(states)
+    day = parse_time("order_purchase_timestamp")
+    placed = (orders_raw.distinct().join(shoppers.distinct(), "customer_id").where(day.isNotNull())
+              .groupBy("customer_state", F.to_date(F.date_trunc("week", day)).alias("week")).count().collect())
+    actual = {(r.customer_state, r.week): r["count"] for r in placed}
+    first, last = dt.date(2017, 1, 2), dt.date(2018, 6, 25)
+    mean = {s: sum(n for (t, w), n in actual.items() if t == s and first <= w <= last) / 78 for s in states}
+    error = sum(abs(got[k] - actual.get(k, 0)) for k in got)
+    assert error <= 0.8 * sum(abs(mean[s] - actual.get((s, w), 0)) for s, w in got)

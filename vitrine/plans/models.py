@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import money_sum, nan_to_null
-from vitrine.functions.times import days_between
+from vitrine.functions.text import MESSAGE_PLACEHOLDER, nfc_lower, words
+from vitrine.functions.times import days_between, parse_time
 from vitrine.plans.clean import DELIVERED, parse_order_times
 from vitrine.sources.tables import read_table
 
@@ -200,6 +201,57 @@ def repurchase_propensity(orders_raw, shoppers, payments, lines, reviews,
         "customer_unique_id", vector_to_array("probability")[1].alias("p_repurchase"))
 
 
+# ---------------------------------------------------------------- review sentiment
+
+def review_messages(reviews: DataFrame) -> DataFrame:
+    """Distinct reviews with a message of their own: its words, when it was written, and the
+    label (score 2 or less; null without a score)."""
+    written, message = parse_time("review_creation_date"), F.col("review_comment_message")
+    kept = reviews.distinct().where(written.isNotNull() & message.isNotNull() & (message != F.lit(MESSAGE_PLACEHOLDER)))
+    return kept.select("review_id", "order_id", written.alias("written"), words(nfc_lower(message)).alias("words"),
+                       (F.col("review_score") <= 2).cast("double").alias("label"))
+
+
+def review_sentiment_model(reviews: DataFrame) -> DataFrame:
+    """Chance that a buyer is unhappy, judged from the message alone, for reviews written from
+    the split time on; logistic regression on weighted words learns from the earlier ones.
+
+    Without any earlier scored review every message gets 0.5.
+    """
+    examples = review_messages(reviews)
+    train, judged = examples.where(_split("written") & F.col("label").isNotNull()), examples.where(~_split("written"))
+    if train.isEmpty():
+        return judged.select("review_id", "order_id", F.lit(0.5).alias("p_unhappy"))
+    stages = [HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 16, binary=True),
+              IDF(inputCol="counts", outputCol="features", minDocFreq=2),
+              LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.02)]
+    return Pipeline(stages=stages).fit(train).transform(judged.drop("label")).select(
+        "review_id", "order_id", vector_to_array("probability")[1].alias("p_unhappy"))
+
+
+# ---------------------------------------------------------------- demand
+
+FORECAST_START = "2018-07-02"
+FORECAST_WEEKS = 8
+RECENT_WEEKS = 12
+
+
+def demand_forecast(orders_raw: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Expected orders per buyer state in each of the eight weeks from ``FORECAST_START``: the
+    state's weekly mean over the last ``RECENT_WEEKS`` weeks before it.
+
+    A state whose last order is older than that gets zero.
+    """
+    start = F.lit(FORECAST_START).cast("date")
+    day = F.to_date("order_purchase_timestamp")
+    people = shoppers.select("customer_id", "customer_state").distinct().where(F.col("customer_state").isNotNull())
+    past = parse_order_times(orders_raw.distinct()).where(day < start).join(people, "customer_id")
+    recent = F.count_if(day >= F.date_sub(start, 7 * RECENT_WEEKS))
+    weeks = F.array(*[F.date_add(start, 7 * i) for i in range(FORECAST_WEEKS)])
+    return past.groupBy("customer_state").agg((recent / RECENT_WEEKS).alias("expected_orders")).select(
+        "customer_state", F.explode(weeks).alias("week_start"), "expected_orders")
+
+
 # ---------------------------------------------------------------- entries (spark, base_dir)
 
 def _t(spark, base_dir, name):
@@ -221,3 +273,11 @@ def repurchase_propensity_query(spark: SparkSession, base_dir: str) -> DataFrame
     return repurchase_propensity(*[_t(spark, base_dir, n) for n in
                                    ["shop_orders", "shoppers", "order_payments", "order_lines",
                                     "order_reviews"]])
+
+
+def review_sentiment_model_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_sentiment_model(_t(spark, base_dir, "order_reviews"))
+
+
+def demand_forecast_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand_forecast(_t(spark, base_dir, "shop_orders"), _t(spark, base_dir, "shoppers"))
