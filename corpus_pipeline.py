@@ -24,14 +24,17 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate class.
+    """Keeps one document of each near-duplicate class: that with the smallest id.
 
-    Among rows that repeat an id, one is kept; a class without ids keeps one row.
+    Rows are told apart by id and text, so different texts without an id, or with the
+    same one, count as different documents.  A null id comes after all others.
     """
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    classes = simhash.near_duplicates(docs, "doc_id", "text")
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key.alias("_key")).distinct()
-    return docs.select(*COLUMNS, key.alias("_key")).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*COLUMNS)
+    keyed = docs.select(*COLUMNS, F.xxhash64("text").alias("_key"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_key").alias("key"))
+    classes = simhash.near_duplicates(keyed.select(row.alias("_row"), "text"), "_row", "text")
+    first = classes.select(F.col("component_id.id").alias("_first_id"), F.col("component_id.key").alias("_first_key")).distinct()
+    same = (F.col("_key") == F.col("_first_key")) & F.col("doc_id").eqNullSafe(F.col("_first_id"))
+    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "_key"]).select(*COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

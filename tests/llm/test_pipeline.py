@@ -1,6 +1,6 @@
 from tests.llm.corpus import ODD, documents, rows, words
 
-from corpus_pipeline import COLUMNS, STAGES
+from corpus_pipeline import COLUMNS, STAGES, one_of_each_group
 
 
 def test_each_stage_on_odd_rows_and_empty_tables(spark, scratch):
@@ -23,3 +23,13 @@ def test_each_stage_on_odd_rows_and_empty_tables(spark, scratch):
             if docs is full and name == "secrets":
                 assert len(found) == full.count()
                 assert next(r.text for r in found if r.doc_id == 33).startswith("[SECRET] ")
+
+
+def test_different_texts_without_an_id_or_with_the_same_id_are_all_kept(spark, scratch):
+    texts = [" ".join(words(80, s)) for s in range(12)]
+    ids = [None] * 5 + [7] * 5 + [8, 9]
+    found = [(i, *r[1:]) for i, r in zip(ids, rows(texts))]
+    copies = [found[0], found[5], (None, *found[10][1:]), (3, *found[11][1:])]
+    kept = one_of_each_group(spark, documents(spark, found + copies), scratch).collect()
+    want = [*zip(ids[:11], texts), (3, texts[11])]
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted((str(i), t) for i, t in want)
