@@ -8,7 +8,9 @@ a threshold calibrated on held-back candidates decides which of them count.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+from bisect import bisect_right
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,9 +29,10 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
-# Generators of further candidates: spelled-out addresses and any grouped run of digits.
+# Generators of further candidates: spelled-out addresses, and runs of 8 digits or more in any usual grouping.
 SPELLED_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]+(\x20?([\[(]dot[\])]|\.)\x20?[A-Za-z0-9-]+)+", re.I)
-NUMBER = re.compile(r"\(?[0-9][0-9().\x20/-]{6,22}[0-9]")
+NUMBERS = re.compile(r"[0-9](?:[().\x20/-]*+[0-9]){7,}+")
+GROUP = re.compile(r"[0-9]+")
 # Words that announce private numbers, and words that announce harmless ones.
 PRIVATE_CUES = re.compile(r"phone|tel|call|mobile|cell|fax|contact|card|visa|account|whatsapp", re.I)
 HARMLESS_CUES = re.compile(r"isbn|version|date|page|order|ticket|serial|invoice|total|score|year", re.I)
@@ -54,16 +57,19 @@ def emails(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def is_card(span: str) -> bool:
+    """Whether digits parted by spaces or hyphens have a card's length and check digit."""
+    digits = span.replace(" ", "").replace("-", "")
+    return 14 <= len(digits) <= 19 and digits.isdigit() and luhn(digits)
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the exact formats, in code points."""
     found = emails(text)
     if DIGIT.search(text):
         found += [(*m.span(), "ip") for m in IP.finditer(text)
                   if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
-        for m in CARD.finditer(text):
-            digits = m[0].replace(" ", "").replace("-", "")
-            if 14 <= len(digits) <= 19 and luhn(digits):
-                found.append((*m.span(), "card"))
+        found += [(*m.span(), "card") for m in CARD.finditer(text) if is_card(m[0])]
         if "+" in text:
             found += [(*m.span(), "phone") for m in PHONE.finditer(text) if 10 <= len(DIGIT.findall(m[0])) <= 15]
     return found
@@ -82,8 +88,25 @@ def features(text: str, start: int, end: int) -> list[float]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Runs of 8 to 19 digits with any usual grouping."""
-    return [m.span() for m in NUMBER.finditer(text) if 8 <= len(DIGIT.findall(m[0])) <= 19] if DIGIT.search(text) else []
+    """Every span of 8 to 19 digits that starts and ends with a whole group of digits, overlapping ones included."""
+    found = []
+    for run in NUMBERS.finditer(text):
+        groups = [m.span() for m in GROUP.finditer(text, *run.span())]
+        for i, (start, _) in enumerate(groups):
+            digits, begin = 0, start - (text[start - 1:start] == "(")
+            for j in range(i, len(groups)):
+                digits += groups[j][1] - groups[j][0]
+                if digits > 19:
+                    break
+                if digits >= 8:
+                    found.append((begin, groups[j][1]))
+    return found
+
+
+def is_known(text: str, start: int, end: int, phones: list[tuple[int, int]]) -> bool:
+    """Whether a candidate is a card, or one of ``phones`` with or without its country code."""
+    return is_card(text[start:end].lstrip("(")) or any(
+        end == d and c < start and len(GROUP.findall(text[c:start])) <= 1 for c, d in phones)
 
 
 @dataclass
@@ -136,21 +159,22 @@ class BoostedTrees:
             self.accept = float(max(scores[order][np.flatnonzero(good)[-1]], 0.0))
 
 
-def fit_private_numbers(docs: DataFrame, id_col: str, text: str, sample_rows: int = 20_000, per_document: int = 5,
+def fit_private_numbers(docs: DataFrame, id_col: str, text: str, sample_rows: int = 20_000, per_document: int = 10,
                         precision: float = 0.95) -> BoostedTrees:
-    """Learns from about ``sample_rows`` documents drawn by hash, ``per_document`` candidates of each.
+    """Learns from about ``sample_rows`` documents drawn by hash, up to ``per_document`` candidates of each.
 
-    Candidates that are exact phone or card formats are the true examples.  With none of
-    them, or nothing else, the model accepts nothing.
+    Candidates that are exact phone or card formats are the true examples; parts of them
+    and spans that reach beyond them are not.  With none of the true ones, or nothing else, the model accepts nothing.
     """
     drawn = docs.where(unit_hash(id_col, seed=7) < min(1.0, sample_rows / max(1, docs.count())))
 
     def examples(texts):
         rows = []
         for t in texts:
-            known = {(a, b) for a, b, k in base_spans(t or "") if k in ("card", "phone")}
-            spans = candidates(t or "")[:per_document]
-            rows.append([[*features(t, a, b), float(any(c <= a and b <= d for c, d in known))] for a, b in spans])
+            phones = [(a, b) for a, b, k in base_spans(t or "") if k == "phone"]
+            spans = candidates(t or "")
+            spans = random.Random(len(spans)).sample(spans, min(per_document, len(spans)))
+            rows.append([[*features(t, a, b), float(is_known(t, a, b, phones))] for a, b in spans])
         return {"rows": rows}
 
     found = map_texts(drawn, [id_col], text, "rows array<array<double>>", examples).select(
@@ -164,19 +188,52 @@ def fit_private_numbers(docs: DataFrame, id_col: str, text: str, sample_rows: in
     return model
 
 
+def best_apart(spans: list[tuple[int, int, str, float]]) -> list[tuple[int, int, str]]:
+    """The spans with the greatest total weight among those that don't overlap each other."""
+    spans = sorted(spans, key=lambda s: s[1])
+    ends, totals = [s[1] for s in spans], [0.0]
+    for i, (start, _, _, weight) in enumerate(spans):
+        totals.append(max(totals[i], weight + totals[bisect_right(ends, start, 0, i)]))
+    kept, i = [], len(spans)
+    while i:
+        if totals[i] > totals[i - 1]:
+            kept.append(spans[i - 1][:3])
+            i = bisect_right(ends, spans[i - 1][0], 0, i - 1)
+        else:
+            i -= 1
+    return kept[::-1]
+
+
 def more_spans(text: str, taken: list[tuple[int, int, str]], model: BoostedTrees) -> list[tuple[int, int, str]]:
-    """Accepted candidates that overlap nothing in ``taken`` nor each other."""
+    """Accepted candidates that overlap nothing in ``taken``; of those that overlap each other, the best.
+
+    Numbers weigh by their score; a card's check digit, then length, decides between equal ones.
+    """
     found = [(*m.span(), "email") for m in SPELLED_EMAIL.finditer(text)] if "at" in text and ("(" in text or "[" in text) else []
     spans = candidates(text) if model.accept < float("inf") else []
+    if not found and not spans:
+        return []
+    covered = bytearray(len(text))
+
+    def free(a: int, b: int) -> bool:
+        return covered.find(1, a, b) < 0
+
+    for a, b, _ in taken:
+        covered[a:b] = bytes([1]) * (b - a)
+    found = [s for s in found if free(*s[:2])]
+    for a, b, _ in found:
+        covered[a:b] = bytes([1]) * (b - a)
+    spans = [s for s in spans if free(*s)]
     if spans:
         scores = model.score(np.array([features(text, a, b) for a, b in spans]))
-        found += [(a, b, "card" if len(DIGIT.findall(text[a:b])) > 13 else "phone")
-                  for (a, b), s in zip(spans, scores) if s >= model.accept]
-    kept = []
-    for a, b, kind in sorted(found):
-        if not any(c < b and a < d for c, d, _ in [*taken, *kept]):
-            kept.append((a, b, kind))
-    return kept
+        numbers = []
+        for (a, b), score in zip(spans, scores):
+            if score >= model.accept:
+                digits = len(DIGIT.findall(text[a:b]))
+                weight = float(score) + 1e-3 * is_card(text[a:b].lstrip("(")) + 1e-6 * digits
+                numbers.append((a, b, "card" if digits > 13 else "phone", weight))
+        found += best_apart(numbers)
+    return sorted(found)
 
 
 def find_personal_data(docs: DataFrame, keep: list[str], text: str, model: BoostedTrees,
