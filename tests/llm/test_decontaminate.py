@@ -29,6 +29,20 @@ def test_every_offset_is_found(spark):
     assert {d for d, _ in _found(spark, texts)} == set(range(40))
 
 
+def _leaks(spark, questions, texts):
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id int, text string")
+    found = decontaminate.find_leaks(documents(spark, rows(texts)), "doc_id", "text", items, "item_id", "text")
+    return sorted((r.doc_id, r.item_id, r.matched_words, r.reworded) for r in found.collect())
+
+
+def test_short_questions_and_scripts_without_spaces(spark):
+    # Questions made up for this test.
+    short, chinese = "Who painted Guernica?", "小明有三个苹果，又买了五个，现在他一共有几个苹果？"
+    texts = [f"Then they asked: who painted Guernica? {' '.join(words(9, 1))}", "Who painted it? Guernica!",
+             f"练习题。{chinese}答案是八。", "小明有三个苹果。", "who Painted guernica"]
+    assert _leaks(spark, [short, chinese], texts) == [(0, 0, 3, False), (2, 1, 22, False), (4, 0, 3, False)]
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")

@@ -2,8 +2,8 @@
 
 Texts are reduced to templates: numbers, names and units become typed placeholders.
 Windows of template words are joined by hash, and a match counts only if the values
-behind the placeholders map consistently from the question to the document.  All of it
-runs in Spark's own functions.
+behind the placeholders map consistently from the question to the document.  Questions
+shorter than a window must match word for word.  All of it runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ UNITS = ("km", "cm", "mm", "m", "kg", "g", "mg", "t", "lb", "oz", "l", "ml", "mp
 NAME_MARK = "\x01"
 # A capitalised word that follows another word of its sentence counts as a name.
 NAME = r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)"
-TOKEN = NAME_MARK + r"?[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)*"
+# Scripts written without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese), whose letters are words of their own.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u31F0-\u31FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+TOKEN = NAME_MARK + rf"?[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+|\p{{N}}+(?:[.,]\p{{N}}+)*|[\p{{L}}\p{{M}}]"
 # Template words compared at once, how many of them must not be placeholders, and the
 # shortest run of template words that counts as a leak.
 WINDOW = 8
@@ -36,6 +38,11 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(marked), F.lit(TOKEN), F.lit(0))
 
 
+def exact_tokens(text: Column) -> Column:
+    """The same words and numbers without marks."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0))
+
+
 def template(words: Column) -> Column:
     """A number per token: the hash of a plain word, or the code of its placeholder."""
     def numeric(t: Column) -> Column:
@@ -49,9 +56,9 @@ def window_hash(codes: Column, at: Column) -> Column:
     return F.xxhash64(*[F.get(codes, at + k) for k in range(WINDOW)])
 
 
-def starts(codes: Column, stride: int) -> Column:
+def starts(codes: Column, stride: int, width: int = WINDOW) -> Column:
     """0, stride, ... as long as a window fits; empty for shorter texts."""
-    last = F.size(codes) - WINDOW
+    last = F.size(codes) - width
     return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
 
 
@@ -79,13 +86,28 @@ def longest_run(places: Column) -> Column:
     return F.aggregate(F.sort_array(places), start, step, lambda seen: seen.best)
 
 
+def short_leaks(keyed: DataFrame, id_col: str, questions: DataFrame) -> DataFrame:
+    """The leaks of questions shorter than a window, found whole and word for word."""
+    n = F.size("_exact")
+    asked = questions.where(n.between(1, WINDOW - 1)).select("item_id", n.alias("words"), F.xxhash64("_exact").alias("window"))
+    lengths = sorted(r.words for r in asked.select("words").distinct().collect())
+
+    def hashes(words: Column) -> Column:
+        return F.array_distinct(F.flatten(F.array(F.array().cast("array<bigint>"), *[
+            F.transform(starts(words, 1, k), lambda i: F.xxhash64(F.slice(words, i + 1, k))) for k in lengths])))
+
+    found = keyed.select(id_col, "text_key", F.explode(bind(exact_tokens(F.col("_text")), hashes)).alias("window"))
+    return found.join(asked, "window").select(
+        id_col, "item_id", F.col("words").cast("bigint").alias("matched_words"), F.lit(False).alias("reworded"), "text_key").distinct()
+
+
 def find_leaks(docs: DataFrame, id_col: str, text: str, benchmark: DataFrame, item_col: str,
                item_text: str) -> DataFrame:
     """(id, item_id, matched_words, reworded, text_key): documents that hold benchmark questions.
 
     A leak is a run of 13 or more template words of a question (or the whole question, if
-    it has 8 to 12; shorter ones are too common to search) whose placeholder values are
-    replaced consistently.  ``reworded`` says that some value differs.  Null texts hold
+    it has 8 to 12) whose placeholder values are replaced consistently.  Questions of up
+    to 7 words leak where all their words stand as they are.  ``reworded`` says that some value differs.  Null texts hold
     nothing; rows with a null id are searched too; repeated rows of equal id and text
     give one row per question.  ``text_key`` is the text's hash, which tells rows that
     share an id apart.
@@ -93,8 +115,13 @@ def find_leaks(docs: DataFrame, id_col: str, text: str, benchmark: DataFrame, it
     Every document is first tested at every few windows only, close enough together that
     each leak holds a tested one; the few documents that hit are then compared in full.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), tokens(F.col(item_text)).alias("_tokens"))
-    asked, _ = write_and_read(windows(items, ["item_id"]).join(
+    questions = benchmark.select(F.col(item_col).alias("item_id"), exact_tokens(F.col(item_text)).alias("_exact"),
+                                 tokens(F.col(item_text)).alias("_tokens"),
+                                 tokens(F.concat(F.lit("a "), F.col(item_text))).alias("_within"))
+    # Within a sentence, a question's first word may count as a name.
+    items = questions.select("item_id", "_tokens").union(
+        questions.select("item_id", F.slice("_within", 2, F.greatest(F.size("_within"), F.lit(1)))))
+    asked, _ = write_and_read(windows(items, ["item_id"]).distinct().join(
         items.groupBy("item_id").agg(F.max(F.size("_tokens")).alias("words")), "item_id"))
     shortest = asked.agg(F.min("words")).first()[0] or MIN_RUN
     stride = min(MIN_RUN, shortest) - WINDOW + 1
@@ -114,7 +141,8 @@ def find_leaks(docs: DataFrame, id_col: str, text: str, benchmark: DataFrame, it
     run = F.col("run") + WINDOW - 1
     consistent = F.size(F.array_distinct(F.transform("slots", lambda s: s.asked))) == F.size("slots")
     leaks = aligned.where((run >= F.least(F.lit(MIN_RUN), "words")) & consistent)
-    return leaks.groupBy(id_col, "text_key", "item_id").agg(
+    long = leaks.groupBy(id_col, "text_key", "item_id").agg(
         F.max(run).cast("bigint").alias("matched_words"),
         F.min(F.exists("slots", lambda s: s.asked != s.given)).alias("reworded")).select(
         id_col, "item_id", "matched_words", "reworded", "text_key")
+    return long.union(short_leaks(keyed, id_col, questions))
