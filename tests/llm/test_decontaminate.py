@@ -43,6 +43,15 @@ def test_short_questions_and_scripts_without_spaces(spark):
     assert _leaks(spark, [short, chinese], texts) == [(0, 0, 3, False), (2, 1, 22, False), (4, 0, 3, False)]
 
 
+def test_verbatim_questions_dense_with_numbers_and_names(spark):
+    # Questions made up for this test.
+    sums = "Add up 3 5 8 13 21 34 55 and then 2 4 6 8 10 12 14 now"
+    people = "Seats go to Anna Bert Carla Dirk Emil Frida Gustav today"
+    texts = [f"{' '.join(words(20, 1))} {q} {' '.join(words(20, 2))}" for q in (sums, people)]
+    texts += [sums.replace("5 8", "6 9").replace("6 8 10", "7 9 11"), people.replace("Carla Dirk", "Dora Egon")]
+    assert _leaks(spark, [sums, people], texts) == [(0, 0, 19, False), (1, 1, 11, False)]
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")

@@ -2,8 +2,9 @@
 
 Texts are reduced to templates: numbers, names and units become typed placeholders.
 Windows of template words are joined by hash, and a match counts only if the values
-behind the placeholders map consistently from the question to the document.  Questions
-shorter than a window must match word for word.  All of it runs in Spark's own functions.
+behind the placeholders map consistently from the question to the document.  Windows with
+few plain words, and questions shorter than a window, must match word for word.  All of
+it runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ NAME = r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)"
 # Scripts written without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese), whose letters are words of their own.
 UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u30FF\u31F0-\u31FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 TOKEN = NAME_MARK + rf"?[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+|\p{{N}}+(?:[.,]\p{{N}}+)*|[\p{{L}}\p{{M}}]"
-# Template words compared at once, how many of them must not be placeholders, and the
-# shortest run of template words that counts as a leak.
+# Template words compared at once, how many of them must be plain for the others to be
+# placeholders, and the shortest run of template words that counts as a leak.
 WINDOW = 8
 MIN_PLAIN = 4
 MIN_RUN = 13
@@ -63,7 +64,11 @@ def starts(codes: Column, stride: int, width: int = WINDOW) -> Column:
 
 
 def windows(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """(*keys, window, at, slots): every window with enough plain words and its placeholders' values."""
+    """(*keys, probe, window, at, slots): every window and its placeholders' values.
+
+    ``probe`` is the hash of the template, and so is ``window`` if enough words are plain;
+    otherwise ``window`` is the hash of the words themselves.
+    """
     coded = texts.select(*keys, "_tokens", template(F.col("_tokens")).alias("_codes"))
 
     def slots(i: Column) -> Column:
@@ -72,8 +77,10 @@ def windows(texts: DataFrame, keys: list[str]) -> DataFrame:
         return F.filter(pairs, lambda v: v.isNotNull())
 
     made = coded.select(*keys, F.inline(F.transform(starts(F.col("_codes"), 1), lambda i: F.struct(
-        window_hash(F.col("_codes"), i).alias("window"), i.alias("at"), slots(i).alias("slots")))))
-    return made.where(F.size("slots") <= WINDOW - MIN_PLAIN)
+        window_hash(F.col("_codes"), i).alias("probe"), F.xxhash64(F.slice("_tokens", i + 1, WINDOW)).alias("exact"),
+        i.alias("at"), slots(i).alias("slots")))))
+    window = F.when(F.size("slots") <= WINDOW - MIN_PLAIN, F.col("probe")).otherwise(F.col("exact"))
+    return made.select(*keys, "probe", window.alias("window"), "at", "slots")
 
 
 def longest_run(places: Column) -> Column:
@@ -129,7 +136,7 @@ def find_leaks(docs: DataFrame, id_col: str, text: str, benchmark: DataFrame, it
     coded = keyed.select(id_col, "text_key", bind(tokens(F.col("_text")), template).alias("_codes"))
     tested = coded.select(id_col, "text_key", F.explode(F.transform(
         starts(F.col("_codes"), stride), lambda i: window_hash(F.col("_codes"), i))).alias("window"))
-    hits, _ = write_and_read(tested.join(asked.select("window").distinct(), "window", "left_semi").select(
+    hits, _ = write_and_read(tested.join(asked.select(F.col("probe").alias("window")).distinct(), "window", "left_semi").select(
         F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct())
     suspects = keyed.join(hits, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_semi")
     found = windows(suspects.select(id_col, "text_key", tokens(F.col("_text")).alias("_tokens")), [id_col, "text_key"])
