@@ -27,8 +27,11 @@ ASSIGN_NAMES = (b"passw", b"secret", b"token", b"api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
-# Unbroken strings that may be random: 20 characters or more with a digit among them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+# Unbroken strings that may be random, and the length from which chance hardly makes a word look so.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
+LONG = 20
+# Strings whose ratio a worker remembers, as words recur.
+REMEMBERED = 100_000
 # Identifiers and digests that look random but give nothing away: UUIDs, plain numbers and
 # dates, hexadecimal digests of the usual lengths, and digests named by their algorithm.
 HARMLESS = re.compile(
@@ -36,6 +39,9 @@ HARMLESS = re.compile(
     r"|(sha[0-9]+-|md5-)?([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}"
     r"|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})|sha(256|384|512)-[A-Za-z0-9+/]+=*")
 
+# Short strings of the same sort: dates with a time, and pieces of up to three characters joined by signs.
+HARMLESS_SHORT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]*Z?|([A-Za-z0-9]{0,3}[+/_=-])+[A-Za-z0-9]{0,4}")
+
 # The tokenizer's rule for splitting text before merging bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -61,7 +67,7 @@ class RandomStrings:
     """Finds strings with few characters per token; loads the vocabulary at first need."""
 
     def __init__(self, vocabulary: bytes, max_ratio: float):
-        self.vocabulary, self.max_ratio, self.encoding = vocabulary, max_ratio, None
+        self.vocabulary, self.max_ratio, self.encoding, self.known = vocabulary, max_ratio, None, {}
 
     def ratio(self, string: str) -> float:
         if self.encoding is None:
@@ -71,12 +77,22 @@ class RandomStrings:
                                               mergeable_ranks=ranks, special_tokens={})
         return len(string) / len(self.encoding.encode_ordinary(string))
 
+    def limit(self, length: int) -> float:
+        """The most characters per token of a random string; stricter for short ones, where words vary more."""
+        return self.max_ratio if length >= LONG else self.max_ratio - 0.3 - (LONG - length) / 50
+
+    def is_random(self, string: str) -> bool:
+        if string not in self.known:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[string] = (self.ratio(string) <= self.limit(len(string)) and not HARMLESS.fullmatch(string)
+                                  and not (len(string) < LONG and HARMLESS_SHORT.fullmatch(string)))
+        return self.known[string]
+
     def spans(self, text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
         """Random strings that no span in ``taken`` covers in part or whole."""
         return [(*m.span(), "random") for m in CANDIDATE.finditer(text)
-                if not HARMLESS.fullmatch(m[0])
-                and not any(a < m.end() and m.start() < b for a, b, _ in taken)
-                and self.ratio(m[0]) <= self.max_ratio]
+                if self.is_random(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in taken)]
 
 
 def listed(spans: list[tuple[int, int, str]], kinds: tuple[str, ...] = KINDS) -> str:
