@@ -77,3 +77,9 @@ def test_rules_keep_good_documents_and_drop_bad_ones(spark):
 def test_ratios_of_empty_tables(spark):
     none = documents(spark, [])
     assert set(quality_rules.log_ratios(none, "doc_id", "text", none, "doc_id")) == {0.0}
+
+
+def test_ratios_count_every_trusted_document(spark):
+    docs = documents(spark, rows([f"w{i % 50} text{i % 7}" for i in range(200)]))
+    ratios = quality_rules.log_ratios(docs, "doc_id", "text", spark.range(60_000), "id")
+    assert set(ratios) == {0.0}

@@ -12,7 +12,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.texts import bind, unit_hash
+from vitrine.llm.texts import bind
 
 # ASCII white space, which parts words.
 BLANKS = " \t\n\x0b\f\r"
@@ -57,23 +57,24 @@ def ngram_buckets(words: Column) -> Column:
     return F.transform(words, lambda w: F.pmod(F.xxhash64(F.right(w, F.lit(3))), F.lit(BUCKETS)))
 
 
-def log_ratios(docs: DataFrame, id_col: str, text: str, trusted: DataFrame, trusted_id: str,
-               trusted_rows: int = 20_000) -> list[float]:
+def bucket_counts(docs: DataFrame, text: str) -> list[int]:
+    """How often each bucket occurs in the texts, plus one."""
+    counts = [1] * BUCKETS
+    grams = docs.select(F.explode(ngram_buckets(split_words(F.col(text)))).alias("bucket"))
+    for row in grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[row.bucket] += row.n
+    return counts
+
+
+def log_ratios(docs: DataFrame, id_col: str, text: str, trusted: DataFrame, trusted_id: str) -> list[float]:
     """log P(bucket | trusted) - log P(bucket | corpus) per bucket, smoothed.
 
-    The corpus side counts the n-grams of every document.  The trusted side counts those
-    of about ``trusted_rows`` trusted documents drawn by hash, so the ids sent to all
-    tasks are few by construction.  Without trusted documents all ratios are 0.
+    The corpus side counts the n-grams of every document, the trusted side those of every
+    trusted one.  Without trusted documents all ratios are 0.
     """
-    ids = trusted.where(F.col(trusted_id).isNotNull()).select(F.col(trusted_id).alias("_trusted")).distinct()
-    drawn = ids.where(unit_hash("_trusted", seed=11) < F.lit(min(1.0, trusted_rows / max(1, ids.count()))))
-    marked = docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_trusted"), "left")
-    grams = marked.select(F.explode(ngram_buckets(split_words(F.col(text)))).alias("bucket"),
-                          F.col("_trusted").isNotNull().cast("int").alias("good"))
-    corpus, good = [1] * BUCKETS, [1] * BUCKETS
-    for row in grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good")).collect():
-        corpus[row.bucket] += row.n
-        good[row.bucket] += row.good
+    ids = trusted.select(F.col(trusted_id).alias("_trusted")).distinct()
+    corpus = bucket_counts(docs, text)
+    good = bucket_counts(docs.join(ids, F.col(id_col) == F.col("_trusted"), "left_semi"), text)
     if sum(good) == BUCKETS:
         return [0.0] * BUCKETS
     return [log(g / sum(good)) - log(n / sum(corpus)) for g, n in zip(good, corpus)]
