@@ -44,8 +44,8 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
     def part(unit: str) -> Column:
         return F.extract(F.lit(unit), gap)
 
-    seconds = part("DAY") * 86_400 + part("HOUR") * 3_600 + part("MINUTE") * 60
-    return seconds.cast("bigint") * 1_000_000 + (part("SECOND") * 1_000_000).cast("bigint")
+    seconds = part("DAY").cast("bigint") * 86_400 + part("HOUR") * 3_600 + part("MINUTE") * 60
+    return seconds * 1_000_000 + (part("SECOND") * 1_000_000).cast("bigint")
 
 
 def hour_start(ts: str | Column) -> Column:
