@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (decontaminate, language, mixing, personal_data, quality_rules, quality_votes, repeats,
-                         secret_scan, simhash, warc)
+from vitrine.llm import (decontaminate, language, lexical_search, lines, mixing, personal_data, phrases, quality_rules,
+                         quality_votes, repeats, secret_scan, simhash, warc)
 from vitrine.llm.texts import held_out
 
 
@@ -78,3 +78,21 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document is repeated elsewhere, and a digest of the rest."""
     return repeats.remove_repeats(_table(spark, base_dir, "documents"), "doc_id", "text").select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines each document loses because another one keeps them, and a digest of the rest."""
+    return lines.drop_shared_lines(_table(spark, base_dir, "documents"), "doc_id", "text").select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two or three words."""
+    return phrases.top_phrases(_table(spark, base_dir, "documents"), "text", "lang").select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return lexical_search.search(_table(spark, base_dir, "documents"), "doc_id", "text",
+                                 _table(spark, base_dir, "benchmark"), "item_id", "text")
