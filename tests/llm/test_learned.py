@@ -1,8 +1,12 @@
 """Language, quality votes and quality rules: held-out accuracy and plain counts."""
 
+import math
 import os
+import re
 from collections import Counter
 
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD, documents, rows
@@ -83,3 +87,38 @@ def test_ratios_count_every_trusted_document(spark):
     docs = documents(spark, rows([f"w{i % 50} text{i % 7}" for i in range(200)]))
     ratios = quality_rules.log_ratios(docs, "doc_id", "text", spark.range(60_000), "id")
     assert set(ratios) == {0.0}
+
+
+def _plain_grams(text):
+    def pair(a, b):
+        return xxhash.xxh64_intdigest(b.to_bytes(8, "little"), xxhash.xxh64_intdigest(a.to_bytes(8, "little"), 42))
+
+    hashes = [xxhash.xxh64_intdigest(t.encode(), 42) for t in re.findall(r"\w+|[^\w\s]+", (text or "").lower())]
+    return [h % quality_rules.BUCKETS for h in hashes + [pair(a, b) for a, b in zip(hashes, hashes[1:])]]
+
+
+def test_ratios_match_plain_version(spark):
+    found = rows([f"Word{i % 7} and &&&sign{i % 5}*** É{i % 3}, " * (i % 9) for i in range(90)]) + ODD[:-1]
+    good = {i for i in range(0, 90, 4)}
+    sides = [Counter(g for key, text, *_ in found if key in ids for g in _plain_grams(text)) for ids in (good, {r[0] for r in found})]
+    totals = [sum(c.values()) + quality_rules.BUCKETS for c in sides]
+    want = [math.log((sides[0][b] + 1) / totals[0]) - math.log((sides[1][b] + 1) / totals[1]) for b in range(quality_rules.BUCKETS)]
+    trusted = spark.createDataFrame([(i,) for i in good] * 2 + [(None,)], "id bigint")
+    docs = documents(spark, found)
+    ratios = quality_rules.log_ratios(docs, "doc_id", "text", trusted, "id")
+    assert ratios == pytest.approx(want)
+    rated = quality_rules.rate_documents(docs, "doc_id", "text", ratios).collect()
+    for r, (_, text, *_) in zip(rated, found):
+        grams = _plain_grams(text)
+        assert r.log_ratio == pytest.approx(sum(want[g] for g in grams) / max(len(grams), 1), abs=1e-5)
+
+
+def test_signs_lower_the_ratio_on_either_side_of_a_word(spark):
+    docs, labels = (spark.read.parquet(f"{TABLES}/{t}.parquet") for t in ("documents", "labels"))
+    ratios = quality_rules.log_ratios(docs, "doc_id", "text", labels.where("quality = 1"), "doc_id")
+    text = docs.join(labels.where("quality = 1"), "doc_id").where("length(text) between 500 and 2000").orderBy("doc_id").first().text
+    # The signs are put in for the test.
+    found = rows([text, re.sub(r"(\S+)", r"&&&\1", text), re.sub(r"(\S+)", r"\1&&&", text)])
+    clean, before, after = quality_rules.rate_documents(documents(spark, found), "doc_id", "text", ratios).orderBy("doc_id").collect()
+    assert clean.kept and not before.kept and not after.kept
+    assert abs(before.log_ratio - after.log_ratio) < 0.1

@@ -18,7 +18,11 @@ from vitrine.llm.texts import bind
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
+FEW = 50
 BUCKETS = 4096
+# Labelled good documents score above -0.05 and bad ones mostly below -0.5.
+MIN_RATIO = -0.2
+TOKEN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+"
 
 
 def split_words(text: Column) -> Column:
@@ -31,6 +35,11 @@ def repeated_words(words: Column) -> Column:
     """Words in windows of five that occur at least twice in the text, overlaps counted once."""
     last = F.size(words) - WINDOW
 
+    def gaps(places: Column) -> Column:
+        return bind(places, lambda at: F.aggregate(
+            F.transform(at, lambda i, j: F.least(F.lit(WINDOW), F.coalesce(F.get(at, j + 1) - i, F.lit(WINDOW)))),
+            F.lit(0).cast("bigint"), lambda total, n: total + n))
+
     def covered(hashes: Column) -> Column:
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
@@ -39,53 +48,77 @@ def repeated_words(words: Column) -> Column:
                 (x.h == F.get(s, j - 1).h) | (x.h == F.get(s, j + 1).h), x.i)), lambda i: i.isNotNull())
             return F.sort_array(twins)
 
-        return bind(bind(placed, starts), lambda at: F.aggregate(
-            F.transform(at, lambda i, j: F.least(F.lit(WINDOW), F.coalesce(F.get(at, j + 1) - i, F.lit(WINDOW)))),
-            F.lit(0).cast("bigint"), lambda total, n: total + n))
+        return gaps(bind(placed, starts))
 
     def windows(h: Column) -> Column:
         starts = F.slice(h, 1, F.greatest(last + 1, F.lit(0)))
         return F.transform(starts, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, WINDOW)]))
 
+    def counted(hashes: Column) -> Column:
+        twice = bind(F.sort_array(hashes), lambda s: F.array_distinct(F.filter(s, lambda x, i: x == F.get(s, i + 1))))
+        # A few repeated windows are looked up one by one, which spares sorting all with their places.
+        return bind(twice, lambda d: F.when(F.size(d) == 0, F.lit(0).cast("bigint")).when(
+            F.size(d) <= FEW, gaps(F.filter(F.transform(hashes, lambda x, i: F.when(F.array_contains(d, x), i)), lambda i: i.isNotNull())))
+            .otherwise(covered(hashes)))
+
     hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(last < 0, F.lit(0).cast("bigint")).otherwise(bind(bind(hashed, windows), lambda hashes: F.when(
-        F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("bigint")).otherwise(covered(hashes))))
+    return F.when(last < 0, F.lit(0).cast("bigint")).otherwise(bind(bind(hashed, windows), counted))
+
+
+def ngram_buckets(text: Column) -> Column:
+    """Bucket of every token and of every two tokens in a row.
+
+    Tokens are runs of letters, digits and underscores, or of other signs, in lower case,
+    so signs stuck to a word count the same before and after it.
+    """
+    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0))
+
+    def pairs(h: Column) -> Column:
+        return F.transform(F.slice(h, 2, F.size(h)), lambda x, i: F.xxhash64(F.get(h, i), x))
 
+    return bind(F.transform(tokens, lambda t: F.xxhash64(t)), lambda h: F.transform(
+        F.concat(h, pairs(h)), lambda x: F.pmod(x, F.lit(BUCKETS)).cast("smallint")))
 
-def ngram_buckets(words: Column) -> Column:
-    """Bucket of the character trigram that ends each word (the whole word if shorter)."""
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(F.right(w, F.lit(3))), F.lit(BUCKETS)))
 
+def count_vector(buckets: Column) -> Column:
+    """The buckets' counts as two short arrays: the distinct buckets in order and how often each occurs."""
+    def counts(s: Column) -> Column:
+        starts = F.filter(F.transform(s, lambda x, i: F.when((i == 0) | (x != F.get(s, i - 1)), i)), lambda i: i.isNotNull())
+        return bind(starts, lambda at: F.struct(
+            F.array_distinct(s).alias("bucket"),
+            F.transform(at, lambda i, j: F.coalesce(F.get(at, j + 1), F.size(s)) - i).alias("n")))
 
-def bucket_counts(docs: DataFrame, text: str) -> list[int]:
-    """How often each bucket occurs in the texts, plus one."""
-    counts = [1] * BUCKETS
-    grams = docs.select(F.explode(ngram_buckets(split_words(F.col(text)))).alias("bucket"))
-    for row in grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect():
-        counts[row.bucket] += row.n
-    return counts
+    return bind(F.sort_array(buckets), counts)
 
 
 def log_ratios(docs: DataFrame, id_col: str, text: str, trusted: DataFrame, trusted_id: str) -> list[float]:
     """log P(bucket | trusted) - log P(bucket | corpus) per bucket, smoothed.
 
-    The corpus side counts the n-grams of every document, the trusted side those of every
-    trusted one.  Without trusted documents all ratios are 0.
+    Both sides count all n-grams, of every document and of every trusted one.  Documents
+    meet the trusted ids as count vectors, not as texts.  Without trusted documents all
+    ratios are 0.
     """
-    ids = trusted.select(F.col(trusted_id).alias("_trusted")).distinct()
-    corpus = bucket_counts(docs, text)
-    good = bucket_counts(docs.join(ids, F.col(id_col) == F.col("_trusted"), "left_semi"), text)
+    ids = trusted.select(F.col(trusted_id).alias("_trusted"), F.lit(0).cast("bigint").alias("_spread")).distinct()
+    # Rows without an id match nothing; their texts' hashes spread them over all tasks.
+    spread = F.when(F.col(id_col).isNull(), F.xxhash64(text)).otherwise(F.lit(0))
+    vectors = docs.select(F.col(id_col).alias("_id"), spread.alias("_place"), count_vector(ngram_buckets(F.col(text))).alias("_v"))
+    marked = vectors.join(ids.hint("merge"), (F.col("_id") == F.col("_trusted")) & (F.col("_place") == F.col("_spread")), "left")
+    grams = marked.select(F.col("_trusted").isNotNull().alias("good"), F.inline(F.arrays_zip("_v.bucket", "_v.n")))
+    corpus, good = [1] * BUCKETS, [1] * BUCKETS
+    for row in grams.groupBy("bucket").agg(F.sum("n").alias("all"), F.sum(F.when(F.col("good"), F.col("n"))).alias("good")).collect():
+        corpus[row.bucket] += row.all
+        good[row.bucket] += row.good or 0
     if sum(good) == BUCKETS:
         return [0.0] * BUCKETS
     return [log(g / sum(good)) - log(n / sum(corpus)) for g, n in zip(good, corpus)]
 
 
 def rate_documents(docs: DataFrame, id_col: str, text: str, ratios: list[float],
-                   min_ratio: float = -0.5) -> DataFrame:
+                   min_ratio: float = MIN_RATIO) -> DataFrame:
     """One row per document: counts, base_failed, the length-normalised log ratio, kept.
 
     ``base_failed``: fewer than 10 words, or over a fifth of them in repeated five-word
-    windows.  ``kept``: not failed, and a mean log ratio per word of at least
+    windows.  ``kept``: not failed, and a mean log ratio per n-gram of at least
     ``min_ratio``.  Null and empty texts have no words and fail; rows are rated one by one,
     so null ids and repeated rows are returned as they are.
     """
@@ -100,8 +133,8 @@ def rate_documents(docs: DataFrame, id_col: str, text: str, ratios: list[float],
         F.regexp_count("_text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         repeated_words(F.col("_words")).alias("n_repeat_words"),
-        (F.aggregate(ngram_buckets(F.col("_words")), F.lit(0.0), lambda total, b: total + F.get(table, b.cast("int")))
-         / F.greatest(n, F.lit(1))).alias("log_ratio"))
+        bind(ngram_buckets(F.col("_text")), lambda grams: F.aggregate(
+            grams, F.lit(0.0), lambda total, b: total + F.get(table, b.cast("int"))) / F.greatest(F.size(grams), F.lit(1))).alias("log_ratio"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio))
