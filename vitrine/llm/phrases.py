@@ -23,11 +23,13 @@ from vitrine.session import remove_made_here, write_and_read
 
 LONGEST = 3
 # Bytes of text in one shard.
-SHARD_BYTES = 48 << 20
+SHARD_BYTES = 12 << 20
 # Bytes of text whose phrase hashes are brought together in one group.
 RANGE_BYTES = 32 << 20
 # The candidates' marks: one bit per value of a hash's leading bits, 32 MB in all.
 MARK_BITS = 28
+# Parts in which a language's phrases are ranked before the last ranking.
+LANGUAGE_PARTS = 256
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 TO_BREAK = bytes.maketrans(BREAKS, b"." * len(BREAKS))
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -197,8 +199,11 @@ def top_phrases(docs: DataFrame, text: str, lang: str, min_count: int = 10, top:
     # a <= l and a <= r, so the score is at most a million; its terms may pass 64 bits.
     score = F.expr("cast(1000000 * cast(a as decimal(15,0)) * cast(a as decimal(15,0)) div (cast(l as decimal(15,0)) * cast(r as decimal(15,0))) as bigint)")
     best = cuts.withColumn("score", score).groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), F.asc("phrase"))
-    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The first of each of many parts come first, so that no task has to sort a whole language.
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(LANGUAGE_PARTS))
+    first = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= top)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     words = counts.where("size = 0").select("lang", F.col("n").alias("words"))
     return ranked.join(words, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r",
                                              F.col("words").alias("n"), "cut.score")
