@@ -23,7 +23,7 @@ from vitrine.session import write_and_read
 MIN_LENGTH = 20
 MIN_DOCS = 3
 BLANKS = b" \t\n\x0b\x0c\r"
-# Distinct lines in a shard; bounds the memory of the task that builds or asks it.
+# Lines of all documents in a shard; bounds the memory of the task that builds or asks it.
 SHARD_LINES = 500_000
 # A line is common if it makes up more than one in this many of all rows, so there are
 # never more common lines than this.
@@ -148,10 +148,11 @@ def drop_shared_lines(docs: DataFrame, id_col: str, text: str, min_length: int =
     # Lines of one document are never dropped, so only the others are indexed.
     held, _ = write_and_read(found.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
                              .where("n > 1 and keeper is not null"))
-    often = F.col("n") > max(found.count() // common, 1)
+    rows = found.count()
+    often = F.col("n") > max(rows // common, 1)
     everywhere = _index(held.where(often).toArrow())
     rare = held.where(~often)
-    shards = rare.count() // shard_lines + 1
+    shards = rows // shard_lines + 1
     shard = F.pmod(F.xxhash64("line"), F.lit(shards)).alias("shard")
 
     def build(table: pa.Table) -> pa.Table:
