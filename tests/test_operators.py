@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators.bucketed import BucketedTables
 from vitrine.operators.graph import basket_pagerank, connected_components, pair_counts
 from vitrine.operators.ordering import with_global_position, with_ntile, with_previous
 from vitrine.operators.percentiles import exact_percentiles
@@ -39,6 +40,32 @@ def test_global_median_without_keys(spark):
     assert exact_percentiles(df, [], "v", [0.5]).first().p0 == 2.5
 
 
+def test_percentiles_of_values_far_apart(spark):
+    rnd = random.Random(9)
+    values = [rnd.choice([-1, 1]) * 10.0 ** rnd.uniform(-300, 300) for _ in range(501)] + [0.0] * 20 + [float("inf"), 5e-324]
+    df = spark.createDataFrame([(v, 1 + i % 3) for i, v in enumerate(values)], "v double, n int")
+    got = exact_percentiles(df, [], "v", [0.0, 0.5, 0.75], weight="n").first()
+    every = sorted(v for i, v in enumerate(values) for _ in range(1 + i % 3))
+    at = [0.0, 0.5 * (len(every) - 1), 0.75 * (len(every) - 1)]
+    want = [every[int(r)] + (r - int(r)) * (every[-int(-r // 1)] - every[int(r)]) for r in at]
+    assert [got.p0, got.p1, got.p2, got.n] == pytest.approx([*want, len(every)])
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with BucketedTables(spark, "order_id") as kept:
+            a, b = (kept.keep(spark.range(500).selectExpr("cast(id % 200 as string) as order_id", f"id as {c}")) for c in "ab")
+            joined = a.join(b, "order_id").groupBy("order_id").count()
+            assert joined.agg(F.sum("count")).first()[0] == 100 * 9 + 100 * 4
+            assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+            names = list(kept.names)
+        assert not any(spark.catalog.tableExists(n) for n in names)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_positions_and_running_sums(spark):
     rows = [(i % 7, float(i)) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, v double")

@@ -45,6 +45,13 @@ def test_floor_days(spark):
     assert got == [-1, 0, 1, None]
 
 
+def test_times_far_apart(spark):
+    df = spark.createDataFrame([("1900-01-01 00:00:00", "2099-12-31 12:00:00")], "a string, b string")
+    days = (dt.datetime(2099, 12, 31, 12) - dt.datetime(1900, 1, 1)).total_seconds() / 86_400
+    got = df.select(hours_between(parse_time("a"), parse_time("b")).alias("h"), floor_days(parse_time("b"), parse_time("a")).alias("d")).first()
+    assert (got.h, got.d) == (days * 24, int(-days // 1))
+
+
 def test_round_half_even_and_percent(spark):
     df = spark.createDataFrame([(0.125,), (1.015,), (2.675,)], "v double")
     assert [r.x for r in df.select(round_half_even(F.col("v")).alias("x")).collect()] == [0.12, 1.01, 2.68]

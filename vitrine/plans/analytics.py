@@ -21,6 +21,7 @@ from vitrine.operators.relational import first_rows_per_group
 from vitrine.plans.clean import DELIVERED, parse_order_times
 from vitrine.plans.enrich import HIGH_FREIGHT_RATIO, products_translated, read_category_names
 from vitrine.plans.reports import ONE_STAR, order_payment_totals
+from vitrine.session import write_and_read
 from vitrine.sources.tables import ORDER_TIME_COLUMNS, read_table
 
 RFM_REFERENCE_TIME = "2018-10-17 00:00:00"
@@ -202,6 +203,7 @@ def delivery_time_by_state(orders_raw: DataFrame, shoppers: DataFrame) -> DataFr
         hours_between("order_purchase_timestamp", "order_delivered_customer_date").alias("h"),
         at_least_one_day_late("order_delivered_customer_date",
                               "order_estimated_delivery_date").alias("late"))
+    joined, _ = write_and_read(joined)  # read by both aggregates below
     counts = joined.groupBy("customer_state").agg(
         F.count_distinct("order_id").alias("orders"), F.count_if("late").alias("_late"))
     med = exact_percentiles(joined, ["customer_state"], "h", [0.5]).select(

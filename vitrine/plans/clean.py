@@ -113,15 +113,19 @@ def null_cells_per_column(df: DataFrame) -> DataFrame:
 
 
 def null_audit(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Per column of reviews and products: nulls before and after cleaning and how many were filled."""
+    """Per column of reviews and products: nulls before and after cleaning and how many were filled.
+
+    Cleaning fills every gap of a measure that has any value at all, so its medians are
+    not needed to count the cells left."""
     parts = []
-    for name, raw, cleaned in [("order_reviews", reviews, fill_review_placeholders(reviews)),
-                               ("products", products, clean_products(products))]:
-        before = null_cells_per_column(raw).withColumnRenamed("nulls", "nulls_before")
-        after = null_cells_per_column(cleaned).withColumnRenamed("nulls", "nulls_after")
-        parts.append(before.join(after, "column_name").select(
-            F.lit(name).alias("table_name"), "column_name", "nulls_before", "nulls_after",
-            (F.col("nulls_before") - F.col("nulls_after")).alias("filled")))
+    for name, raw, filled in [("order_reviews", reviews, ["review_comment_title", "review_comment_message"]),
+                              ("products", products, ["product_category_name", *PRODUCT_MEASURES])]:
+        counted = side_by_side(null_cells_per_column(raw).agg(F.collect_list(F.struct("column_name", "nulls")).alias("_c")),
+                               raw.agg(F.count(F.lit(1)).alias("_rows"))).select("_rows", F.inline("_c"))
+        empty = F.col("column_name").isin(PRODUCT_MEASURES) & (F.col("nulls") == F.col("_rows"))
+        left = F.when(F.col("column_name").isin(filled) & ~empty, 0).otherwise(F.col("nulls")).cast("bigint")
+        parts.append(counted.select(F.lit(name).alias("table_name"), "column_name", F.col("nulls").alias("nulls_before"),
+                                    left.alias("nulls_after"), (F.col("nulls") - left).alias("filled")))
     return parts[0].unionByName(parts[1])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.numbers import at_least, safe_ratio
 from vitrine.functions.text import UNCATEGORIZED
 from vitrine.functions.times import floor_days, month_bucket
-from vitrine.plans.clean import DELIVERED, clean_orders, fill_category
+from vitrine.plans.clean import DELIVERED, clean_orders, fill_category, parse_order_times
 from vitrine.session import new_run_dir
 from vitrine.sources.tables import read_table, table_path, conform
 
@@ -109,7 +109,8 @@ def delivered_orders_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_master_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered orders with review scores and buyer state and person."""
-    return order_master(delivered_orders_query(spark, base_dir),
+    # The master table has no approval time, so none is imputed.
+    return order_master(delivered_orders(parse_order_times(read_table(spark, base_dir, "shop_orders"))),
                         read_table(spark, base_dir, "order_reviews"),
                         read_table(spark, base_dir, "shoppers"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import money_sum
 from vitrine.functions.times import at_least_one_day_late, unparseable
+from vitrine.operators.bucketed import BucketedTables
 from vitrine.operators.ordering import with_global_position, with_previous
 from vitrine.operators.tables import upsert
 from vitrine.plans.clean import DELIVERED, parse_order_times
@@ -311,7 +312,8 @@ def _run_reports(spark: SparkSession, base_dir: str,
     out = out_dir or state_dir(spark, "reports", base_dir)
     # Every report is computed before any earlier output is replaced, so a failure
     # leaves old outputs whole.
-    computed = [(key, write_and_read(report)[0]) for key, report in reports_from_tables(spark, base_dir)]
+    with BucketedTables(spark, "order_id") as kept:
+        computed = [(key, write_and_read(report)[0]) for key, report in reports_from_tables(spark, base_dir, kept)]
     written = []
     for key, df in computed:
         path = f"{out}/{key}"

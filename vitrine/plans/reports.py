@@ -15,6 +15,7 @@ from vitrine.functions.numbers import money, money_sum, percent, round_half_even
 from vitrine.functions.text import (MESSAGE_PLACEHOLDER, complaint_reason, installment_label,
                                     late_label)
 from vitrine.functions.times import month_bucket, parse_time
+from vitrine.operators.bucketed import BucketedTables
 from vitrine.operators.percentiles import exact_percentiles
 from vitrine.operators.relational import frequency, share_of_total, side_by_side, small_sorted
 from vitrine.plans.clean import clean_orders, clean_products, fill_review_placeholders, parse_order_times
@@ -51,13 +52,18 @@ def complaint_labels(reviews: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def gmv_summary(payments: DataFrame, orders: DataFrame, shoppers: DataFrame,
-                sellers: DataFrame) -> DataFrame:
-    """A: total payments, mean and median paid per order, distinct orders, people and sellers."""
-    totals = order_payment_totals(payments)
+                sellers: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """A: total payments, mean and median paid per order, distinct orders, people and sellers.
+
+    ``totals`` are the payments' order totals, if they are at hand.  Orders are grouped by
+    what they paid once; mean and median both come from the number of orders per amount.
+    """
+    totals = order_payment_totals(payments) if totals is None else totals
+    amounts, _ = write_and_read(totals.groupBy("payment_total").agg(F.count(F.lit(1)).alias("orders")))
     gmv = payments.agg(F.coalesce(money_sum("payment_value"), F.lit(0.0)).alias("gmv"))
-    ticket = totals.agg((F.sum(money("payment_total")).cast("double")
-                         / F.count("payment_total")).alias("ticket_mean"))
-    median = exact_percentiles(totals, [], "payment_total", [0.5]).select(
+    ticket = amounts.agg((F.sum(money("payment_total") * F.col("orders").cast("decimal(18,0)")).cast("double")
+                          / F.sum("orders")).alias("ticket_mean"))
+    median = exact_percentiles(amounts, [], "payment_total", [0.5], "orders").select(
         F.col("p0").alias("ticket_median"))
     n_orders = orders.agg(F.count_distinct("order_id").alias("total_pedidos"))
     n_people = shoppers.agg(F.count_distinct("customer_unique_id").alias("total_clientes"))
@@ -81,8 +87,12 @@ def monthly_revenue(orders: DataFrame, payments: DataFrame,
     raw_ts = F.col("order_purchase_timestamp")
     scoped = orders.where((raw_ts >= F.lit(lo)) & (raw_ts < F.lit(hi))).select(
         "order_id", month_bucket(parse_time("order_purchase_timestamp")).alias("ano_mes"))
-    scoped = scoped.where(F.col("ano_mes").between(first, last))
-    joined = scoped.join(order_payment_totals(payments), "order_id", "inner")
+    return revenue_by_month(scoped, order_payment_totals(payments), first, last)
+
+
+def revenue_by_month(monthly: DataFrame, totals: DataFrame, first: str = MONTH_FIRST, last: str = MONTH_LAST) -> DataFrame:
+    """B from orders with their purchase month ``ano_mes`` and the orders' payment totals."""
+    joined = monthly.where(F.col("ano_mes").between(first, last)).select("order_id", "ano_mes").join(totals, "order_id", "inner")
     return (joined.groupBy("ano_mes")
             .agg(F.count(F.lit(1)).alias("pedidos"),
                  F.sum(money("payment_total")).cast("double").alias("_sum"))
@@ -300,40 +310,38 @@ def one_star_reasons_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return one_star_reasons(complaint_labels(_t(spark, base_dir, "order_reviews")))
 
 
-def stage_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The cleaned and the enriched tables, each written once and read back.
+def stage_tables(spark: SparkSession, base_dir: str, kept: BucketedTables) -> dict[str, DataFrame]:
+    """The cleaned and the enriched tables, each written once, by order, and read back.
 
     Times are parsed, approvals imputed, review placeholders filled and product gaps
     imputed; then categories are translated and freight ratios, delivered orders, purchase
-    months and the order master table are built from the cleaned tables.
+    months, the order master table and each order's payment total are built from them.
     """
-    def keep(df: DataFrame) -> DataFrame:
-        return write_and_read(df)[0]
-
-    orders = keep(clean_orders(_t(spark, base_dir, "shop_orders")).drop("approval_imputed"))
-    reviews = keep(fill_review_placeholders(_t(spark, base_dir, "order_reviews")))
-    products = keep(clean_products(_t(spark, base_dir, "products")))
-    delivered = keep(delivered_orders(orders))
+    orders = kept.keep(clean_orders(_t(spark, base_dir, "shop_orders")).drop("approval_imputed"))
+    reviews = kept.keep(fill_review_placeholders(_t(spark, base_dir, "order_reviews")))
+    products = kept.keep(clean_products(_t(spark, base_dir, "products")))
+    delivered = kept.keep(delivered_orders(orders))
     return {
         "orders": orders,
         "reviews": reviews,
         "products": products,
-        "products_translated": keep(products_translated(products, read_category_names(spark, base_dir))),
-        "items_freight": keep(items_freight(_t(spark, base_dir, "order_lines"))),
+        "products_translated": kept.keep(products_translated(products, read_category_names(spark, base_dir))),
+        "items_freight": kept.keep(items_freight(_t(spark, base_dir, "order_lines"))),
         "delivered_orders": delivered,
-        "orders_monthly": keep(orders_monthly(orders)),
-        "order_master": keep(order_master(delivered, reviews, _t(spark, base_dir, "shoppers"))),
+        "orders_monthly": kept.keep(orders_monthly(orders)),
+        "order_master": kept.keep(order_master(delivered, reviews, _t(spark, base_dir, "shoppers"))),
+        "payment_totals": kept.keep(order_payment_totals(_t(spark, base_dir, "order_payments"))),
     }
 
 
-def reports_from_tables(spark: SparkSession, base_dir: str) -> list[tuple[str, DataFrame]]:
+def reports_from_tables(spark: SparkSession, base_dir: str, kept: BucketedTables) -> list[tuple[str, DataFrame]]:
     """The thirteen reports, in export order, read from the cleaned and enriched tables."""
-    made = stage_tables(spark, base_dir)
+    made = stage_tables(spark, base_dir, kept)
     payments, shoppers = _t(spark, base_dir, "order_payments"), _t(spark, base_dir, "shoppers")
-    orders, reviews, lines = made["orders"], made["reviews"], made["items_freight"]
+    orders, reviews, lines, totals = made["orders"], made["reviews"], made["items_freight"], made["payment_totals"]
     return [
-        ("A_gmv", gmv_summary(payments, orders, shoppers, _t(spark, base_dir, "sellers"))),
-        ("B_evolucao_mensal", monthly_revenue(_t(spark, base_dir, "shop_orders"), payments)),
+        ("A_gmv", gmv_summary(payments, orders, shoppers, _t(spark, base_dir, "sellers"), totals)),
+        ("B_evolucao_mensal", revenue_by_month(made["orders_monthly"], totals)),
         ("C_meios_pagamento", payment_methods(payments)),
         ("D_credito_vista_parcelado", card_installment_split(payments)),
         ("E_recebiveis_longos", long_receivables(payments)),
