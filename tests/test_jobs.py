@@ -3,16 +3,17 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import data_dir
-from vitrine.operators.tables import read_current, upsert
+from vitrine.operators.tables import current_version, read_current, remove_superseded, upsert
 from vitrine.plans import jobs
 from vitrine.sources.csv_io import read_dialect_csv, write_dialect_csv
 from vitrine.sources.tables import MissingColumnError, read_table
 
 
 def multiset(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is not None, v) for v in r))
 
 
 def test_upsert_updates_inserts_and_is_idempotent(spark, scratch):
@@ -24,6 +25,22 @@ def test_upsert_updates_inserts_and_is_idempotent(spark, scratch):
     assert multiset(read_current(spark, root)) == [(1, "a"), (2, "B"), (3, "c")]
 
 
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    root = f"{scratch}/t"
+    rows = spark.range(2000).selectExpr("id as k", "cast(id as string) as v")
+    upsert(spark, root, rows.union(spark.createDataFrame([(None, "n")], "k bigint, v string")), ["k"])
+    first = set(read_current(spark, root).inputFiles())
+    change = rows.withColumn("v", F.when(F.col("k") == 7, "seven").otherwise(F.col("v")))
+    upsert(spark, root, change, ["k"])
+    second = set(read_current(spark, root).inputFiles())
+    assert len(first - second) == len(second - first) == 1
+    assert multiset(read_current(spark, root).where("k = 7 or k is null")) == [(None, "n"), (7, "seven")]
+    upsert(spark, root, change, ["k"])
+    assert current_version(spark, root) == 2
+    assert remove_superseded(spark, root) == 1
+    assert read_current(spark, root).count() == 2001
+
+
 @pytest.mark.parametrize("job", [jobs.order_fact_upsert, jobs.buyer_dimension_merge, jobs.buyer_history_scd2])
 def test_merge_jobs_rerun_unchanged(spark, job):
     base = data_dir("sf0.001")
@@ -146,6 +163,10 @@ def test_incremental_load_takes_late_rows(spark, scratch):
     got = multiset(jobs.incremental_daily_load(spark, scratch))
     spark.conf.set("vitrine.work.dir", f"{scratch}/fresh")
     assert got == multiset(jobs.incremental_daily_load(spark, data_dir("sf0.001")))
+    # Days whose rows have all left the input leave the target too.
+    spark.conf.set("vitrine.work.dir", f"{scratch}/state")
+    spark.createDataFrame(full, orders.schema).where("order_purchase_timestamp < '2018'").write.mode("overwrite").parquet(half)
+    assert multiset(jobs.incremental_daily_load(spark, scratch)) == [r for r in got if str(r[0]) < "2018"]
 
 
 def test_missing_column_is_noticed_after_a_rewrite(spark, scratch):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
+from vitrine.operators.tables import read_current
 from vitrine.plans.reports import complaint_labels
 from vitrine.sources.tables import read_table
 from vitrine.streaming import jobs as S
@@ -88,11 +89,28 @@ def test_sessions_split_at_the_gap(spark):
     df = spark.createDataFrame([(o, c, ts.strftime("%Y-%m-%d %H:%M:%S")) for o, c, ts in orders],
                                "order_id string, customer_id string, order_purchase_timestamp string")
     people = spark.createDataFrame([("c1", "u1"), ("c2", "u2")], "customer_id string, customer_unique_id string")
-    got = multiset(S.buyer_sessions(df, people).where("orders >= 2"))
+    purchases = S.buyer_purchases(df, people)
+    got = multiset(S.session_report(S.merge_sessions(purchases)).where("orders >= 2"))
     minutes = dt.timedelta(minutes=1)
     assert got == [("u1", t0, t0 + 88 * minutes, 3), ("u1", t0 + 89 * minutes, t0 + 130 * minutes, 2)]
 
 
+def test_sessions_grow_batch_by_batch(spark, scratch):
+    orders, people = (read_table(spark, data_dir("sf0.01"), n) for n in ("shop_orders", "shoppers"))
+    # One person buys every twenty minutes, in an order that joins sessions late.
+    busy = spark.range(40).selectExpr("concat('busy', id) as order_id", "'cb' as customer_id", "'delivered' as order_status",
+                                      "date_format(timestamp'2018-01-01' + make_interval(0, 0, 0, 0, 0, id * 20), 'yyyy-MM-dd HH:mm:ss') as order_purchase_timestamp")
+    orders = orders.select(busy.columns).union(busy)
+    people = people.select("customer_id", "customer_unique_id").union(spark.createDataFrame([("cb", "ub")], "a string, b string"))
+    for part in range(3):
+        orders.where(F.pmod(F.xxhash64("order_id"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(orders.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        S.run_sessions(S.buyer_purchases(stream, people), f"{scratch}/table", f"{scratch}/checkpoint")
+    got = S.session_report(read_current(spark, f"{scratch}/table"))
+    assert multiset(got) == multiset(S.session_report(S.merge_sessions(S.buyer_purchases(orders, people))))
+    assert got.where("customer_unique_id = 'ub'").select("orders").collect() == [(40,)]
+
+
 def test_table_folder_streams(spark, scratch):
     from tests.fixture_tables import write_fixture
     base = write_fixture(spark, scratch + "/fixture")

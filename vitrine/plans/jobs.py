@@ -44,7 +44,7 @@ RELATIONS = [
 
 
 # Layout version of kept state (checkpoints, targets, sinks); a new version starts clean.
-STATE_VERSION = 5
+STATE_VERSION = 6
 
 
 def state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -163,16 +163,25 @@ def incremental_daily_load(spark: SparkSession, base_dir: str, days_per_batch: i
         (good.where(F.col("purchase_date").isin(batch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("purchase_date")
          .parquet(f"{root}/target"))
-        spark.createDataFrame([(d, days[d]) for d in batch], "day date, digest string").withColumn(
-            "loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/finished_days")
+        _log_days(spark, root, [(d, days[d]) for d in batch])
+    # Days that left the input keep their files, but the log says they hold no rows any more.
+    gone = [d for d, digest in finished.items() if digest is not None and d not in days]
+    if gone:
+        _log_days(spark, root, [(d, None) for d in gone])
     remove_made_here(spark, staging)
     if not days and not finished:
         return spark.createDataFrame([], "purchase_date date, orders bigint, distinct_orders bigint")
-    target = spark.read.parquet(f"{root}/target")
+    loaded = [d for d, digest in _finished_days(spark, root).items() if digest is not None]
+    target = spark.read.parquet(f"{root}/target").where(F.col("purchase_date").isin(loaded))
     return target.groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("order_id").alias("distinct_orders"))
 
 
+def _log_days(spark: SparkSession, root: str, days: list[tuple]) -> None:
+    spark.createDataFrame(days, "day date, digest string").withColumn(
+        "loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/finished_days")
+
+
 def _finished_days(spark: SparkSession, root: str) -> dict:
     """Digest of the rows each finished day was last loaded with; none before the first run."""
     try:

@@ -78,6 +78,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def note_made_here(path: str) -> None:
+    """Records a folder that this process has just created, so that it may remove it later."""
+    _MADE_HERE.add(path)
+
+
+def is_made_here(path: str) -> bool:
+    return path in _MADE_HERE
+
+
 def remove_made_here(spark: SparkSession, path: str) -> None:
     """Deletes a folder created earlier in this process by this library (and nothing else)."""
     if path not in _MADE_HERE:

@@ -11,13 +11,15 @@ checkpoint, so rows are neither lost nor counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import money
 from vitrine.plans.jobs import state_dir
 from vitrine.functions.text import MESSAGE_PLACEHOLDER, complaint_reason
-from vitrine.functions.times import hour_start, parse_time
+from vitrine.functions.times import hour_start, micros_between, parse_time
+from vitrine.operators.tables import last_source, read_current, read_keys, upsert
+from vitrine.session import remove_made_here, write_and_read
 from vitrine.sources.tables import conform, read_table, table_path
 
 SESSION_GAP_MINUTES = 30
@@ -119,24 +121,53 @@ def order_status_counts(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
-def buyer_sessions(orders: DataFrame, shoppers: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Per person, purchases less than ``gap_minutes`` apart form one session.
-
-    Spark's session windows merge sessions that merely touch, so a purchase
-    exactly one gap after the previous one would join it.  The window gap is one
-    microsecond shorter, which splits there, and the microsecond is added back to
-    the end, so a session ends one full gap after its last purchase.
-    """
+def buyer_purchases(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Each order once, as a session of its own: person, first and last purchase, orders."""
     t = parse_time("order_purchase_timestamp")
     people = shoppers.select("customer_id", "customer_unique_id").distinct()
-    o = (orders.select("order_id", "customer_id", t.alias("ts")).where(F.col("ts").isNotNull())
-         .dropDuplicates(["order_id"]).join(people, "customer_id"))
-    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
-    return (o.groupBy("customer_unique_id", F.session_window("ts", gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("orders"))
-            .select("customer_unique_id", F.col("s.start").alias("session_start"),
-                    F.timestamp_add("MICROSECOND", F.lit(1), F.col("s.end")).alias("session_end"),
-                    "orders"))
+    return (orders.select("order_id", "customer_id", t.alias("ts")).where(F.col("ts").isNotNull())
+            .dropDuplicates(["order_id"]).join(people, "customer_id")
+            .select("customer_unique_id", F.col("ts").alias("first"), F.col("ts").alias("last"),
+                    F.lit(1).cast("bigint").alias("orders")))
+
+
+def merge_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions of one person that lie less than ``gap_minutes`` apart become one."""
+    own = Window.partitionBy("customer_unique_id").orderBy("first", "last")
+    before = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce((micros_between(before, "first") >= gap_minutes * 60_000_000).cast("int"), F.lit(1))
+    numbered = sessions.withColumn("_opens", opens).withColumn(
+        "_session", F.sum("_opens").over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("customer_unique_id", "_session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("orders").alias("orders")).drop("_session")
+
+
+def session_report(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions with their start and their end, one full gap after the last purchase."""
+    return sessions.select("customer_unique_id", F.col("first").alias("session_start"),
+                           F.timestamp_add("MINUTE", F.lit(gap_minutes), F.col("last")).alias("session_end"), "orders")
+
+
+def run_sessions(purchases: DataFrame, table: str, checkpoint: str) -> None:
+    """Merges each micro-batch of purchases into the sessions of the people in it.
+
+    Only the buckets of the session table that hold these people are read and written, and
+    late purchases can still join two sessions.  A batch that was merged before a stop is
+    not merged again."""
+    def merge(batch: DataFrame, number: int) -> None:
+        spark, source = batch.sparkSession, f"batch {number}"
+        if last_source(spark, table) == source:
+            return
+        fresh, path = write_and_read(batch)
+        stored = read_keys(spark, table, fresh, ["customer_unique_id"])
+        changed = merge_sessions(fresh if stored is None else fresh.unionByName(stored))
+        upsert(spark, table, changed, ["customer_unique_id"], source)
+        remove_made_here(spark, path)
+
+    prefer_rocksdb_state(purchases.sparkSession)
+    q = (purchases.writeStream.outputMode("append").foreachBatch(merge)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _drain(q)
 
 
 def dedup_payments(payments: DataFrame) -> DataFrame:
@@ -182,11 +213,13 @@ def stream_order_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_buyer_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    sink, ckpt = _dirs(spark, "stream_buyer_sessions", base_dir)
-    sessions = buyer_sessions(table_stream(spark, base_dir, "shop_orders"),
-                              read_table(spark, base_dir, "shoppers"))
-    run_complete(sessions, sink, ckpt)
-    return spark.read.parquet(sink).where(F.col("orders") >= 2)
+    table, ckpt = _dirs(spark, "stream_buyer_sessions", base_dir)
+    purchases = buyer_purchases(table_stream(spark, base_dir, "shop_orders"), read_table(spark, base_dir, "shoppers"))
+    run_sessions(purchases, table, ckpt)
+    sessions = read_current(spark, table)
+    if sessions is None:
+        sessions = spark.createDataFrame([], purchases.schema)
+    return session_report(sessions).where(F.col("orders") >= 2)
 
 
 def stream_dedup_payments(spark: SparkSession, base_dir: str) -> DataFrame:
