@@ -21,7 +21,21 @@ def test_exact_changed_and_inconsistent_questions(spark):
     named = ITEMS[0][1].replace("Claire", "Marta").replace("120", "310").replace("45", "88")
     texts = [noise[0], f"{noise[1]} {ITEMS[0][1]} {noise[2]}", f"{noise[3]} {changed}", mixed_up, named,
              ITEMS[4][1].upper() + " end", " ".join(ITEMS[4][1].split()[5:17]), " ".join(ITEMS[4][1].split()[5:18])]
-    assert _found(spark, texts, ODD) == {(1, 1): False, (2, 2): True, (4, 1): True, (5, 5): False, (7, 5): False}
+    assert _found(spark, texts, ODD) == {(1, 1): False, (2, 2): True, (3, 2): True, (4, 1): True, (5, 5): False, (7, 5): False}
+
+
+def test_a_conflict_ends_the_run(spark):
+    # Question and copies made up for this test.
+    head, tail = " ".join(words(16, 7)), " ".join(words(14, 8))
+    question = f"{head} takes 5 {tail} gives 5 back"
+    near = f"{' '.join(words(6, 9))} has 5 {' '.join(words(3, 10))} and 5 {' '.join(words(7, 11))}"
+    texts = [question.replace("gives 5", "gives 7"), question.replace("5", "7"), near.replace("and 5", "and 7")]
+    assert _leaks(spark, [question, near], texts) == [(0, 0, 33, False), (1, 0, 35, True)]
+
+
+def test_very_short_questions_match_whole_sentences_only(spark):
+    assert _leaks(spark, ["Why?"], ["That is why we left.", "Nobody knew. Why? They left", "a line\nwhy\nanother"]) == [
+        (1, 0, 1, False), (2, 0, 1, False)]
 
 
 def test_every_offset_is_found(spark):

@@ -30,6 +30,8 @@ TOKEN = NAME_MARK + rf"?[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+|\p{{N}}+(?:[.,]\p{{N}}+
 WINDOW = 8
 MIN_PLAIN = 4
 MIN_RUN = 13
+# What parts sentences, for questions too short to be looked for inside them.
+SENTENCE_END = r"[:;!?\n\u3002\uFF01\uFF1F]+|\.+(?=\s|$)"
 NUMBER_CODE, NAME_CODE, UNIT_CODE = 1, 2, 3
 
 
@@ -72,9 +74,9 @@ def windows(texts: DataFrame, keys: list[str]) -> DataFrame:
     coded = texts.select(*keys, "_tokens", template(F.col("_tokens")).alias("_codes"))
 
     def slots(i: Column) -> Column:
-        pairs = F.zip_with(F.slice("_tokens", i + 1, WINDOW), F.slice("_codes", i + 1, WINDOW),
-                           lambda t, c: F.when(c.between(NUMBER_CODE, UNIT_CODE), t))
-        return F.filter(pairs, lambda v: v.isNotNull())
+        found = F.transform(F.slice("_codes", i + 1, WINDOW), lambda c, k: F.when(
+            c.between(NUMBER_CODE, UNIT_CODE), F.struct((i + k).alias("place"), F.get("_tokens", i + k).alias("value"))))
+        return F.filter(found, lambda v: v.isNotNull())
 
     made = coded.select(*keys, F.inline(F.transform(starts(F.col("_codes"), 1), lambda i: F.struct(
         window_hash(F.col("_codes"), i).alias("probe"), F.xxhash64(F.slice("_tokens", i + 1, WINDOW)).alias("exact"),
@@ -83,27 +85,47 @@ def windows(texts: DataFrame, keys: list[str]) -> DataFrame:
     return made.select(*keys, "probe", window.alias("window"), "at", "slots")
 
 
-def longest_run(places: Column) -> Column:
-    """Length of the longest stretch of consecutive numbers in an array of distinct ones."""
-    def step(seen: Column, place: Column) -> Column:
-        return bind(F.when(seen.last == place - 1, seen.run + 1).otherwise(F.lit(1)), lambda run: F.struct(
-            place.alias("last"), run.alias("run"), F.greatest(seen.best, run).alias("best")))
+SLOTS = "array<struct<place: int, asked: string, given: string>>"
 
-    start = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best"))
-    return F.aggregate(F.sort_array(places), start, step, lambda seen: seen.best)
 
+def longest_run(matches: Column) -> Column:
+    """(words, reworded) of the longest consistent stretch in an array of (at, slots).
 
-def short_leaks(keyed: DataFrame, id_col: str, questions: DataFrame) -> DataFrame:
-    """The leaks of questions shorter than a window, found whole and word for word."""
+    A stretch consists of windows that follow each other.  Where a value is replaced in
+    another way than before, it begins anew just behind the earlier one of the two places.
+    """
+    def step(seen: Column, x: Column) -> Column:
+        follows = seen.last == x.at - 1
+        known = F.concat(F.when(follows, seen.slots).otherwise(F.array().cast(SLOTS)), x.slots)
+
+        def advance(slots: Column) -> Column:
+            clashes = F.flatten(F.transform(x.slots, lambda v: F.transform(slots, lambda u: F.when(
+                (u.asked == v.asked) & (u.given != v.given), F.least(u.place, v.place) + 1))))
+            since = F.greatest(F.when(follows, seen.since).otherwise(x.at), F.array_max(clashes))
+            return bind(since, lambda begin: F.struct(
+                x.at.alias("last"), begin.alias("since"), slots.alias("slots"),
+                F.greatest(seen.best, F.struct((x.at + WINDOW - begin).alias("words"), F.exists(
+                    slots, lambda u: (u.place >= begin) & (u.asked != u.given)).alias("reworded"))).alias("best")))
+
+        return bind(F.array_distinct(known), advance)
+
+    start = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("since"), F.array().cast(SLOTS).alias("slots"),
+                     F.struct(F.lit(0).alias("words"), F.lit(False).alias("reworded")).alias("best"))
+    return F.aggregate(F.sort_array(matches), start, step, lambda seen: seen.best)
+
+
+def short_leaks(keyed: DataFrame, id_col: str, questions: DataFrame) -> DataFrame | None:
+    """The leaks of questions shorter than a window: a line or sentence with just their words."""
     n = F.size("_exact")
     asked = questions.where(n.between(1, WINDOW - 1)).select("item_id", n.alias("words"), F.xxhash64("_exact").alias("window"))
-    lengths = sorted(r.words for r in asked.select("words").distinct().collect())
+    if asked.isEmpty():
+        return None
 
-    def hashes(words: Column) -> Column:
-        return F.array_distinct(F.flatten(F.array(F.array().cast("array<bigint>"), *[
-            F.transform(starts(words, 1, k), lambda i: F.xxhash64(F.slice(words, i + 1, k))) for k in lengths])))
+    def hashes(text: Column) -> Column:
+        pieces = F.array_distinct(F.concat(F.split(text, SENTENCE_END), F.split(text, "\n")))
+        return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(exact_tokens(p))))
 
-    found = keyed.select(id_col, "text_key", F.explode(bind(exact_tokens(F.col("_text")), hashes)).alias("window"))
+    found = keyed.select(id_col, "text_key", F.explode(hashes(F.coalesce("_text", F.lit("")))).alias("window"))
     return found.join(asked, "window").select(
         id_col, "item_id", F.col("words").cast("bigint").alias("matched_words"), F.lit(False).alias("reworded"), "text_key").distinct()
 
@@ -113,8 +135,9 @@ def find_leaks(docs: DataFrame, id_col: str, text: str, benchmark: DataFrame, it
     """(id, item_id, matched_words, reworded, text_key): documents that hold benchmark questions.
 
     A leak is a run of 13 or more template words of a question (or the whole question, if
-    it has 8 to 12) whose placeholder values are replaced consistently.  Questions of up
-    to 7 words leak where all their words stand as they are.  ``reworded`` says that some value differs.  Null texts hold
+    it has 8 to 12) whose placeholder values are replaced consistently; a run ends where
+    they are not.  Questions of up to 7 words leak where a line or sentence consists of
+    their words as they are.  ``reworded`` says that some value differs.  Null texts hold
     nothing; rows with a null id are searched too; repeated rows of equal id and text
     give one row per question.  ``text_key`` is the text's hash, which tells rows that
     share an id apart.
@@ -142,14 +165,12 @@ def find_leaks(docs: DataFrame, id_col: str, text: str, benchmark: DataFrame, it
     found = windows(suspects.select(id_col, "text_key", tokens(F.col("_text")).alias("_tokens")), [id_col, "text_key"])
     matched = found.alias("d").join(asked.alias("q"), "window").select(
         F.col(f"d.{id_col}"), "text_key", "item_id", "words", (F.col("d.at") - F.col("q.at")).alias("shift"),
-        F.col("q.at").alias("at"), F.zip_with("q.slots", "d.slots", lambda a, b: F.struct(a.alias("asked"), b.alias("given"))).alias("slots"))
-    aligned = matched.groupBy(id_col, "text_key", "item_id", "words", "shift").agg(
-        longest_run(F.collect_set("at")).alias("run"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    run = F.col("run") + WINDOW - 1
-    consistent = F.size(F.array_distinct(F.transform("slots", lambda s: s.asked))) == F.size("slots")
-    leaks = aligned.where((run >= F.least(F.lit(MIN_RUN), "words")) & consistent)
+        F.struct(F.col("q.at").alias("at"), F.zip_with("q.slots", "d.slots", lambda a, b: F.struct(
+            a.place.alias("place"), a.value.alias("asked"), b.value.alias("given"))).alias("slots")).alias("match"))
+    aligned = matched.groupBy(id_col, "text_key", "item_id", "words", "shift").agg(longest_run(F.collect_set("match")).alias("run"))
+    leaks = aligned.where(F.col("run.words") >= F.least(F.lit(MIN_RUN), "words"))
     long = leaks.groupBy(id_col, "text_key", "item_id").agg(
-        F.max(run).cast("bigint").alias("matched_words"),
-        F.min(F.exists("slots", lambda s: s.asked != s.given)).alias("reworded")).select(
+        F.max("run.words").cast("bigint").alias("matched_words"), F.min("run.reworded").alias("reworded")).select(
         id_col, "item_id", "matched_words", "reworded", "text_key")
-    return long.union(short_leaks(keyed, id_col, questions))
+    short = short_leaks(keyed, id_col, questions)
+    return long if short is None else long.union(short)
