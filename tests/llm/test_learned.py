@@ -24,6 +24,7 @@ def test_language_of_held_out_documents(spark):
 
 def test_language_of_odd_rows_and_unknown_scripts(spark):
     model = language.fit_languages(spark.read.parquet(f"{TABLES}/documents.parquet"), "doc_id", "text", "lang")
+    assert not any(map(language.has_letter, (None, "", "² ½ 7 _ !!"))) and language.has_letter("½ é")
     found = rows(["12345 !!", "Привет, как дела, что нового сегодня"]) + ODD
     got = language.identify(documents(spark, found), ["doc_id"], "text", model).collect()
     assert len(got) == len(found)

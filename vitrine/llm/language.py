@@ -21,13 +21,18 @@ DIM = 16
 # Lengths of the passages that teach how sure short texts can be.
 PASSAGES = (120, 15)
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORD_CHARACTER = re.compile(r"[^\W\d_]")
 # ASCII characters that are no letters become spaces before subwords are cut.
 FOLD = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 # Odd multipliers that mix the bytes of a subword into its bucket.
 MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], dtype=np.uint32)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether some character is a letter; signs such as a raised two or a half are none."""
+    return any(m[0].isalpha() for m in WORD_CHARACTER.finditer(text or ""))
+
+
 def subwords(text: str) -> np.ndarray:
     """Buckets of all runs of 3 and of 4 bytes of the lower-cased text."""
     folded = np.frombuffer(b" " + text.lower().encode("utf-8", "surrogatepass").translate(FOLD) + b" ", np.uint8)
@@ -136,7 +141,7 @@ def fit_languages(docs: DataFrame, id_col: str, text: str, lang: str, per_langua
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for name, n in sorted(counts.items()) for x in (name, min(1.0, per_language / n))])
-    drawn = known.where(unit_hash(id_col, seed=5) < share[F.col(lang).cast("string")])
+    drawn = known.where(unit_hash(id_col, text, seed=5) < share[F.col(lang).cast("string")])
     labels = sorted(counts)
 
     rows = map_texts(drawn.withColumn("_label", F.col(lang).cast("string")), ["_label"], text, "bags array<binary>", lambda texts: {
@@ -155,7 +160,7 @@ def identify(docs: DataFrame, keep: list[str], text: str, model: LanguageModel |
     def compute(texts):
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         for at in range(0, len(texts), 64):
-            spots = [i for i in range(at, min(at + 64, len(texts))) if texts[i] and LETTER.search(texts[i])]
+            spots = [i for i in range(at, min(at + 64, len(texts))) if has_letter(texts[i])]
             if model and spots:
                 found = model.probabilities(np.stack([bag(texts[i]) for i in spots]))
                 for i, best, p in zip(spots, found.argmax(1), found.max(1)):

@@ -30,7 +30,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
 # Generators of further candidates: spelled-out addresses, and runs of 8 digits or more in any usual grouping.
-SPELLED_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]+(\x20?([\[(]dot[\])]|\.)\x20?[A-Za-z0-9-]+)+", re.I)
+SPELLED_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]+(\x20?([\[(]dot[\])]|\.)\x20?[A-Za-z0-9-]+)+", re.I)
 NUMBERS = re.compile(r"[0-9](?:[().\x20/-]*+[0-9]){7,}+")
 GROUP = re.compile(r"[0-9]+")
 # Words that announce private numbers, and words that announce harmless ones.
@@ -166,7 +166,7 @@ def fit_private_numbers(docs: DataFrame, id_col: str, text: str, sample_rows: in
     Candidates that are exact phone or card formats are the true examples; parts of them
     and spans that reach beyond them are not.  With none of the true ones, or nothing else, the model accepts nothing.
     """
-    drawn = docs.where(unit_hash(id_col, seed=7) < min(1.0, sample_rows / max(1, docs.count())))
+    drawn = docs.where(unit_hash(id_col, text, seed=7) < min(1.0, sample_rows / max(1, docs.count())))
 
     def examples(texts):
         rows = []

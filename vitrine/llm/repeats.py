@@ -154,7 +154,7 @@ def remove_repeats(docs: DataFrame, id_col: str, text: str, length: int = LENGTH
 
     def with_places(places: DataFrame, value: str) -> DataFrame:
         grouped = places.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).agg(
-            F.collect_list(value).alias("_places"))
+            F.collect_set(value).alias("_places"))  # copies without an id share one row
         same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
         return keyed.join(grouped, same, "left").select(*own, "_text", "_places")
 

@@ -10,6 +10,8 @@ import base64
 import hashlib
 import os
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import tiktoken
 from pyspark.sql import DataFrame
@@ -91,8 +93,10 @@ class RandomStrings:
 
     def spans(self, text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
         """Random strings that no span in ``taken`` covers in part or whole."""
+        taken = sorted(taken)
+        starts, reach = [a for a, _, _ in taken], [0, *accumulate((b for _, b, _ in taken), max)]
         return [(*m.span(), "random") for m in CANDIDATE.finditer(text)
-                if self.is_random(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in taken)]
+                if self.is_random(m[0]) and reach[bisect_left(starts, m.end())] <= m.start()]
 
 
 def listed(spans: list[tuple[int, int, str]], kinds: tuple[str, ...] = KINDS) -> str:
