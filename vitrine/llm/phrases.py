@@ -19,13 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.session import remove_made_here, write_and_read
+from vitrine.session import write_and_read
 
 LONGEST = 3
 # Bytes of text in one shard.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 16 << 20
 # Bytes of text whose phrase hashes are brought together in one group.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 8 << 20
 # The candidates' marks: one bit per value of a hash's leading bits, 32 MB in all.
 MARK_BITS = 28
 # Parts in which a language's phrases are ranked before the last ranking.
@@ -102,35 +102,37 @@ def frequent_marks(texts: DataFrame, min_count: int, total: int, shard_bytes: in
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, shard_bytes):
             support = max(1, ceil(min_count * min(shard.size / total, 1.0)))
-            hashes, counts = np.unique(np.concatenate([h for *_, h in shard.phrases()]), return_counts=True)
-            hashes, counts = hashes[counts >= support], np.minimum(counts[counts >= support], 2**31 - 1).astype(np.int32)
-            ends = np.searchsorted((hashes >> shift).astype(np.int64), np.arange(parts + 1) * ((1 << MARK_BITS) // parts))
-            for part in range(parts):
-                own = slice(ends[part], ends[part + 1])
-                if support > 1 or own.start < own.stop:
+            for lang, size, *_, found in shard.phrases():
+                hashes, counts = np.unique(found, return_counts=True)
+                hashes, counts = hashes[counts >= support], np.minimum(counts[counts >= support], 2**31 - 1).astype(np.int32)
+                ends = np.searchsorted(hashes >> shift, (np.arange(parts + 1) * ((1 << MARK_BITS) // parts)).astype(np.uint64))
+                for part in np.flatnonzero((ends[1:] > ends[:-1]) | (support > 1)).tolist():
+                    own = slice(ends[part], ends[part + 1])
                     yield pa.RecordBatch.from_pydict({
-                        "part": pa.array([part], pa.int32()), "withheld": pa.array([support - 1], pa.int64()),
+                        "part": pa.array([part], pa.int32()), "kind": [f"{size} {lang}"], "withheld": pa.array([support - 1], pa.int64()),
                         "hashes": [hashes[own].tobytes()], "counts": [counts[own].tobytes()]})
 
     def unite(found: pa.Table) -> pa.Table:
         withheld = found.column("withheld").to_numpy()
+        kind = found.column("kind").combine_chunks().dictionary_encode().indices.to_numpy()
         read = [[np.frombuffer(b.as_buffer(), kind) for b in found.column(c)] for c, kind in (("hashes", np.uint64), ("counts", np.int32))]
         hashes = np.concatenate(read[0])
-        counts = np.concatenate(read[1]).astype(np.int64) - np.repeat(withheld, [len(h) for h in read[0]])
+        sizes = [len(h) for h in read[0]]
+        counts = np.concatenate(read[1]).astype(np.int64) - np.repeat(withheld, sizes)
         order = np.argsort(hashes)
-        hashes, counts = hashes[order], counts[order]
+        hashes, counts, kinds = hashes[order], counts[order], np.repeat(kind, sizes)[order]
         firsts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
-        most = np.add.reduceat(counts, firsts) + withheld.sum() if len(firsts) else counts
+        # What a shard withholds of one language and length can't belong to another.
+        most = np.add.reduceat(counts, firsts) + np.bincount(kind, withheld)[kinds[firsts]] if len(firsts) else counts
         part, size = found.column("part")[0].as_py(), (1 << MARK_BITS) // parts
         marks = np.zeros(size, bool)
         marks[(hashes[firsts[most >= min_count]] >> shift).astype(np.int64) - part * size] = True
         return pa.table({"part": pa.array([part], pa.int32()), "marks": [np.packbits(marks).tobytes()]})
 
-    mined, path = write_and_read(texts.mapInArrow(mine, "part int, withheld bigint, hashes binary, counts binary"))
+    mined = texts.mapInArrow(mine, "part int, kind string, withheld bigint, hashes binary, counts binary")
     marks = np.zeros((parts, (1 << MARK_BITS) // parts // 8), np.uint8)
     for row in mined.groupBy("part").applyInArrow(unite, "part int, marks binary").toArrow().to_pylist():
         marks[row["part"]] = np.frombuffer(row["marks"], np.uint8)
-    remove_made_here(texts.sparkSession, path)
     return marks.ravel()
 
 
