@@ -23,7 +23,7 @@ from vitrine.session import write_and_read
 
 LONGEST = 3
 # Bytes of text in one shard.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 # Bytes of text whose phrase hashes are brought together in one group.
 RANGE_BYTES = 8 << 20
 # The candidates' marks: one bit per value of a hash's leading bits, 32 MB in all.
