@@ -36,21 +36,17 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: list[fl
     position = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
     wanted = F.array_distinct(F.flatten(F.array(*[F.array(F.floor(r), F.ceil(r)) for r in position])))
     ranks = ranges.select("*", F.explode(wanted).alias("_rank")).withColumn("_left", F.col("_rank"))
-    found, paths = [], [path]
+    paths = [path]
     while True:
-        ranks, path = write_and_read(ranks)
+        # The first scan narrows at once; groups of one value are settled already.
+        ranks, path = write_and_read(_narrowed(values, ranks.where("_lo < _hi"), group).unionByName(ranks.where("_lo = _hi")))
         paths.append(path)
-        found.append(ranks.where("_lo = _hi"))
         if ranks.where("_lo < _hi").isEmpty():
             break
-        ranks = _narrowed(values, ranks.where("_lo < _hi"), group)
-    closed = found[0]
-    for more in found[1:]:
-        closed = closed.unionByName(more)
-    at = F.map_from_entries(F.collect_list(F.struct("_rank", "_lo")))
-    held, _ = write_and_read(closed.groupBy(*group, "n").agg(at.alias("_at")))
-    for path in paths:
+    for path in paths[:-1]:
         remove_made_here(spark, path)
+    at = F.map_from_entries(F.collect_list(F.struct("_rank", "_lo")))
+    held = ranks.groupBy(*group, "n").agg(at.alias("_at"))
 
     def percentile(r):
         low, high = (F.element_at("_at", side(r).cast("bigint")) for side in (F.floor, F.ceil))
