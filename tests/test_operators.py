@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators.bucketed import BucketedTables
-from vitrine.operators.graph import basket_pagerank, connected_components, pair_counts
+from vitrine.operators.graph import basket_pagerank, connected_components, linked_components, pair_counts
 from vitrine.operators.ordering import with_global_position, with_ntile, with_previous
 from vitrine.operators.percentiles import exact_percentiles
 
@@ -134,6 +134,14 @@ def test_components_match_union_find(spark):
     assert got == expect
 
 
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = [(i, i + 1) for i in range(300)]
+    hub = [(5000, 1000 + i) for i in range(2000)]
+    links = spark.createDataFrame(chain + hub + [(7, 7), (9000, 9000)], "a bigint, b bigint")
+    got = {r.node: r.component for r in linked_components(links, "a", "b").collect()}
+    assert got == {**{i: 0 for i in range(301)}, **{1000 + i: 1000 for i in range(2000)}, 5000: 1000}
+
+
 def test_pagerank_matches_power_iteration(spark):
     rows = _random_baskets()
     got = {r.v: r.rank for r in basket_pagerank(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from vitrine.session import checkpoint_dir, remove_made_here, write_and_read
 
 
-
 class _Iterates:
     """Writes each iterate as a table in the checkpoint folder and reads it back.
 
@@ -38,33 +37,66 @@ class _Iterates:
         return out
 
 
+def with_least(rows: DataFrame, key: str, other: str, known: DataFrame) -> DataFrame:
+    """``rows`` with ``least``: the smallest value that ``known`` (key, value) has for the row's key.
+
+    One key may hold a large share of the rows, so the rows of a key are dealt over salts by
+    their column ``other``, and the least value goes once to each salt in use.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    name, value = known.columns
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(other), F.lit(salts)))
+    asked = dealt.select(F.col(key).alias("_key"), "_salt", F.lit(None).cast(known.schema[value].dataType).alias("least"))
+    told = known.select(F.col(name).alias("_key"), F.lit(None).cast("bigint").alias("_salt"), F.col(value).alias("least"))
+    found = (asked.unionByName(told).groupBy("_key", "_salt").agg(F.min("least").alias("least"))
+             .groupBy("_key").agg(F.min("least").alias("least"), F.collect_list("_salt").alias("_salts"))
+             .select("_key", "least", F.explode("_salts").alias("_at")))
+    return dealt.join(found, (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_at")), "left").drop(
+        "_salt", "_key", "_at")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """True when every node has one parent, and no parent has a parent itself."""
+    ends = edges.select(F.col("node").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("parent", F.lit(0), F.lit(1)))
+    tangled = ends.groupBy("v").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        (F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0)))
+    return tangled.isEmpty()
+
+
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node that a link (a, b) joins to another one; the component
+    is named by its smallest node.
+
+    Star contraction: edges run from a node to a smaller one, its parent.  A large-star step
+    moves each edge up to the parent's own least parent; a small-star step ties a node and all
+    its parents to the least of them.  Both keep what is connected, and a number of rounds
+    that grows with the logarithm of the nodes leaves one star per component.
+    """
+    iterates = _Iterates(links.sparkSession)
+    edges = iterates.cut(links.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).distinct())
+    while not _are_stars(edges):
+        risen = with_least(edges, "parent", "node", edges.select("node", "parent")).select(
+            "node", F.coalesce("least", "parent").alias("parent")).distinct()
+        tied = with_least(risen, "node", "parent", risen.select("node", "parent")).select(
+            F.inline(F.array(F.struct("node", F.col("least").alias("parent")),
+                             F.struct(F.col("parent").alias("node"), F.col("least").alias("parent")))))
+        edges = iterates.cut(tied.where(F.col("node") != F.col("parent")).distinct())
+    centres = edges.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
+    return edges.select("node", F.col("parent").alias("component")).union(centres)
+
+
 def connected_components(incidence: DataFrame, basket: str, item: str) -> DataFrame:
     """(item, component): the smallest item id of the item's component.
 
-    Min-label propagation through baskets (each basket takes the least label of
-    its items and hands it back to all of them), with one pointer-jumping step
-    per round (an item adopts the label of its label), which shortens long
-    chains.  Ends when a round changes no label.
+    Links every item to the smallest one of each of its baskets, which connects the same items
+    as all pairs would.
     """
-    checkpoint_dir(incidence.sparkSession)
-    iterates = _Iterates(incidence.sparkSession)
-    inc = incidence.select(F.col(basket).alias("b"), F.col(item).alias("v")).distinct().cache()
-    labels = inc.select("v").distinct().withColumn("label", F.col("v"))
-    while True:
-        basket_min = inc.join(labels, "v").groupBy("b").agg(F.min("label").alias("bl"))
-        via_baskets = inc.join(basket_min, "b").groupBy("v").agg(F.min("bl").alias("nl"))
-        stepped = labels.join(via_baskets, "v", "left").select(
-            "v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jump = stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.v"), "left")
-        new = jump.select(F.col("s.v").alias("v"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        new = iterates.cut(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias(item), F.col("label").alias("component"))
+    inc = incidence.select(F.col(basket).alias("b"), F.col(item).alias("v")).distinct()
+    found = linked_components(with_least(inc, "b", "v", inc.select("b", "v")), "v", "least")
+    return inc.select("v").distinct().join(found, F.col("v") == F.col("node"), "left").select(
+        F.col("v").alias(item), F.coalesce("component", "v").alias("component"))
 
 
 def basket_pagerank(incidence: DataFrame, basket: str, item: str, damping: float = 0.85,
