@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.texts import map_texts
-from vitrine.operators.graph import connected_components
+from vitrine.operators.graph import linked_components, with_least
 from vitrine.session import write_and_read
 
 BITS = 64
@@ -154,11 +154,10 @@ def near_duplicates(docs: DataFrame, id_col: str, text: str, shingle: int = 3,
     marked, _ = write_and_read(fingerprints(docs, id_col, text, shingle))
     distinct, _ = write_and_read(marked.groupBy("fingerprint").agg(F.min(id_col).alias("first")))
     pairs, _ = write_and_read(links(distinct.select("fingerprint"), max_bits))
-    members = pairs.select("a", F.col("b").alias("v")).union(pairs.select("a", F.col("a").alias("v")))
-    joined = connected_components(members, "a", "v").withColumnRenamed("component", "root")
-    rooted = distinct.join(joined, distinct.fingerprint == joined.v, "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = rooted.join(named, "root").select(F.col("fingerprint").alias("f"), "component_id")
+    joined = linked_components(pairs, "a", "b")
+    rooted = distinct.join(joined, distinct.fingerprint == joined.node, "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
+    named = with_least(rooted, "root", "fingerprint", rooted.select("root", "first"))
+    classes = named.select(F.col("fingerprint").alias("f"), F.col("least").alias("component_id"))
     return marked.join(classes, marked.fingerprint == classes.f).select(
         id_col, "fingerprint", "component_id")
