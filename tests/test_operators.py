@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators import graph
 from vitrine.operators.bucketed import BucketedTables
 from vitrine.operators.graph import basket_pagerank, connected_components, linked_components, pair_counts
 from vitrine.operators.ordering import with_global_position, with_ntile, with_previous
@@ -168,6 +169,25 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - r[ix[v]]) / r[ix[v]] < 1e-4
 
 
+def test_pagerank_rounds_carry_linked_items_only(spark, monkeypatch):
+    """One item bought with 200 others, a chain, and 500 items that are always bought alone."""
+    rows = [(f"h{i}", v) for i in range(200) for v in ("hub", f"leaf{i}")]
+    rows += [(f"c{i}", f"chain{i + j}") for i in range(30) for j in (0, 1)]
+    rows += [(f"a{i}", f"alone{i}") for i in range(500)]
+    written = []
+    cut = graph._Iterates.cut
+    monkeypatch.setattr(graph._Iterates, "cut", lambda self, df: written.append(cut(self, df)) or written[-1])
+    got = {r.v: r.rank for r in basket_pagerank(spark.createDataFrame(rows, "b string, v string"), "b", "v").collect()}
+    assert len(written) <= 35
+    assert written[-1].count() == 201 + 31
+    # A leaf gets its own share and a 200th of the hub's; the hub gets its own and all of the leaves'.
+    unit = got["alone0"]
+    hub = (1 + 0.85 * 200) / (1 - 0.85 ** 2)
+    assert abs(got["hub"] / unit / hub - 1) < 1e-4
+    assert abs(got["leaf7"] / unit / (1 + 0.85 * hub / 200) - 1) < 1e-4
+    assert len(got) == 201 + 31 + 500 and abs(sum(got.values()) - 1) < 1e-4
+
+
 def test_pair_counts_match_brute_force(spark):
     rows = _random_baskets()
     got = {(r.item_a, r.item_b): r.baskets for r in pair_counts(

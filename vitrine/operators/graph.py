@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint_dir, remove_made_here, write_and_read
+from vitrine.session import remove_made_here, write_and_read
 
 
 class _Iterates:
@@ -99,47 +99,64 @@ def connected_components(incidence: DataFrame, basket: str, item: str) -> DataFr
         F.col("v").alias(item), F.coalesce("component", "v").alias("component"))
 
 
+def _linked_members(inc: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The baskets of two or more items, with numbers in place of ids: (b, i) for each item of a
+    basket, and (v, i, W, nb) for each item ``v``: its number, link weight and baskets."""
+    spark = inc.sparkSession
+    size = inc.groupBy("b").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
+    # Numbers are drawn once and written, so that later reads see the same ones.
+    baskets, baskets_at = write_and_read(size.withColumn("basket", F.monotonically_increasing_id()))
+    named, named_at = write_and_read(inc.join(baskets, "b").select("basket", "v", "k"))
+    items, _ = write_and_read(named.groupBy("v").agg(F.sum(F.col("k") - 1).alias("W"), F.count(F.lit(1)).alias("nb"))
+                              .withColumn("i", F.monotonically_increasing_id()))
+    members, _ = write_and_read(named.join(items, "v").select(F.col("basket").alias("b"), "i"))
+    remove_made_here(spark, baskets_at)
+    remove_made_here(spark, named_at)
+    return members, items
+
+
 def basket_pagerank(incidence: DataFrame, basket: str, item: str, damping: float = 0.85,
                     tolerance: float = 1e-5) -> DataFrame:
     """(item, rank): PageRank of the item graph whose link weight w(i, j) counts the baskets
     holding both i and j; items without links spread their rank evenly over all items.
 
-    With x_j = rank_j / W_j (W_j = total link weight of j), the walk term of i is
+    All items without links have the same rank, so ranks are counted in units of it: an
+    item's z is 1 plus ``damping`` times what walks to it from its links, and the z of m linked
+    items add up to m / (1 - damping).  Only linked items take part in the rounds.
+
+    With x_j = z_j / W_j (W_j = total link weight of j), the walk term of i is
     sum over baskets b holding i of (S_b - x_i), where S_b sums x over b's items:
-    one aggregate per basket, no pairs.  Iterates until the largest relative
-    change is below ``tolerance``.
+    one aggregate per basket, no pairs.  Links weigh the same both ways, so the walk has real
+    eigenvalues and Chebyshev's weights for the last two iterates apply; they need about a third
+    of the rounds of plain iteration.  Ends when no z differs from its equation by more than
+    ``tolerance``, relatively.
     """
-    checkpoint_dir(incidence.sparkSession)
-    iterates = _Iterates(incidence.sparkSession)
-    inc = incidence.select(F.col(basket).alias("b"), F.col(item).alias("v")).distinct()
-    size = inc.groupBy("b").agg(F.count(F.lit(1)).alias("k"))
-    nodes = inc.join(size, "b").groupBy("v").agg(
-        F.sum(F.col("k") - 1).alias("W"), F.count_if(F.col("k") > 1).alias("nb")).cache()
+    inc = incidence.select(F.col(basket).alias("b"), F.col(item).alias("v")).where(
+        F.col("b").isNotNull() & F.col("v").isNotNull()).distinct()
+    nodes, _ = write_and_read(inc.select("v").distinct())
+    members, items = _linked_members(inc)
     n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("v").alias(item), F.lit(None).cast("double").alias("rank"))
-    multi = inc.join(size.where(F.col("k") > 1), "b").select("b", "v").cache()
-    ranks = iterates.cut(nodes.select("v", "W", "nb", F.lit(1.0 / n).alias("rank")))
-    base = (1.0 - damping) / n
-    dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
-    while True:
-        x = ranks.select("v", F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(0.0).alias("x"))
-        s_b = multi.join(x, "v").groupBy("b").agg(F.sum("x").alias("S"))
-        walk = multi.join(s_b, "b").groupBy("v").agg(F.sum("S").alias("sum_s"))
-        new = (ranks.join(walk, "v", "left").join(x, "v")
-               .select("v", "W", "nb", F.col("rank").alias("old"),
-                       (F.lit(base) + F.lit(damping) * (
-                           F.coalesce("sum_s", F.lit(0.0)) - F.col("nb") * F.col("x")
-                           + F.lit(dangling / n))).alias("rank")))
-        new = iterates.cut(new)
-        # One pass over the written iterate gives the change and the next dangling mass.
-        delta, dangling = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0))).first()
-        ranks = new.drop("old")
-        if delta is None or delta < tolerance:
-            break
-    return ranks.select(F.col("v").alias(item), "rank")
+    m, weight = items.agg(F.count(F.lit(1)), F.sum("W")).first()
+    # A walk without restarts visits items in proportion to their link weight.
+    visits = damping / (1.0 - damping) * m / (weight or 1)
+    iterates = _Iterates(incidence.sparkSession)
+    ranks = iterates.cut(items.select("i", "W", "nb", F.lit(0.0).alias("old"), (1.0 + visits * F.col("W")).alias("z")))
+    omega, rounds, gap = 1.0, 0, None
+    while m and (gap is None or gap >= tolerance):
+        x = ranks.select("i", (F.col("z") / F.col("W")).alias("x"))
+        s_b = members.join(x, "i").groupBy("b").agg(F.sum("x").alias("S"))
+        walk = members.join(s_b, "b").groupBy("i").agg(F.sum("S").alias("sum_s"))
+        step = 1.0 + damping * (F.col("sum_s") - F.col("nb") * F.col("z") / F.col("W"))
+        ranks = iterates.cut(ranks.join(walk, "i").withColumn("step", step).select(
+            "i", "W", "nb", F.col("z").alias("old"), (F.col("old") + omega * (F.col("step") - F.col("old"))).alias("z"),
+            (F.abs(F.col("step") - F.col("z")) / F.greatest("step", F.lit(1.0))).alias("gap")))
+        gap = ranks.agg(F.max("gap")).first()[0]
+        rounds += 1
+        omega = 1.0 / (1.0 - damping ** 2 * (0.5 if rounds == 1 else omega / 4))
+    unit = 1.0 / max(1.0, n - m + m / (1.0 - damping))
+    found = items.select("v", "i").join(ranks.select("i", "z"), "i").select("v", "z")
+    return nodes.join(found, "v", "left").select(
+        F.col("v").alias(item), (unit * F.coalesce("z", F.lit(1.0))).alias("rank"))
 
 
 def pair_counts(incidence: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
