@@ -6,6 +6,7 @@ import re
 import unicodedata
 
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -121,6 +122,18 @@ def test_delivery_days_model_beats_median(spark):
     assert r.m <= 0.9 * r.b
 
 
+@pytest.mark.parametrize("query", [models.low_score_model_query])
+def test_models_read_their_examples_from_a_table(spark, query, monkeypatch):
+    """Each training task carries the plan of its rows, so that plan must not hold the joins behind them."""
+    plans = []
+    fit = models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, df: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or fit(self, df))
+    query(spark, data_dir("sf0.001"))
+    assert len(plans) == 1 and "Scan parquet" in plans[0]
+    assert "Join" not in plans[0] and "Aggregate" not in plans[0]
+
+
 def test_repurchase_scores_one_order_people(spark):
     base = data_dir("sf0.001")
     got = models.repurchase_propensity_query(spark, base).collect()

@@ -19,6 +19,7 @@ from vitrine.functions.numbers import money_sum, nan_to_null
 from vitrine.functions.text import MESSAGE_PLACEHOLDER, nfc_lower, words
 from vitrine.functions.times import days_between, parse_time
 from vitrine.plans.clean import DELIVERED, parse_order_times
+from vitrine.session import write_and_read
 from vitrine.sources.tables import read_table
 
 SPLIT_TIME = "2018-05-01 00:00:00"
@@ -59,16 +60,27 @@ def _order_base(orders_raw: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 
 def _categorical(cols: list[str]):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cols]
+    idx = StringIndexer(inputCols=cols, outputCols=[f"{c}_ix" for c in cols], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in cols], outputCols=[f"{c}_oh" for c in cols],
                         handleInvalid="keep")
-    return idx + [enc], [f"{c}_oh" for c in cols]
+    return [idx, enc], [f"{c}_oh" for c in cols]
 
 
 def _fill(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.na.fill(0.0, subset=cols).na.fill("unknown")
 
 
+def _kept(examples: DataFrame, *cols: str) -> DataFrame:
+    """The columns ``cols`` of the examples, written once and read back for training and scoring.
+
+    Training runs hundreds of short jobs over the examples.  Each task of a job carries the
+    whole plan that its rows come from and reports the counters of every step in it to the
+    driver, even if the rows are cached; from a written table that is one scan, in as many
+    parts as its size calls for.
+    """
+    return write_and_read(examples.select(*cols))[0]
+
+
 # ---------------------------------------------------------------- delivery days
 
 DELIVERY_NUMERIC = ["promised_days", "purchase_month", "purchase_dow", "purchase_hour", "n_items",
@@ -137,8 +149,10 @@ def low_score_examples(reviews, orders_raw, lines, payments, shoppers, products,
 def low_score_model(reviews, orders_raw, lines, payments, shoppers, products, sellers) -> DataFrame:
     """Probability that a review is a low score (2 or less), for reviews of orders purchased
     from the split time on, by gradient-boosted trees trained on earlier orders."""
-    ex = low_score_examples(reviews, orders_raw, lines, payments, shoppers, products, sellers).cache()
-    stages, onehots = _categorical(["customer_state", "seller_state", "order_status"])
+    kinds = ["customer_state", "seller_state", "order_status"]
+    ex = _kept(low_score_examples(reviews, orders_raw, lines, payments, shoppers, products, sellers),
+               "review_id", "order_id", "order_purchase_timestamp", "label", *kinds, *SCORE_NUMERIC)
+    stages, onehots = _categorical(kinds)
     assembler = VectorAssembler(inputCols=SCORE_NUMERIC + onehots, outputCol="features",
                                 handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=SEED)
@@ -186,7 +200,8 @@ def repurchase_propensity(orders_raw, shoppers, payments, lines, reviews,
                                                     "order_delivered_customer_date"))
              .withColumn("label", F.coalesce(
                  (days_between("t0", "t1") <= horizon_days).cast("double"), F.lit(0.0))))
-    feats = _fill(feats, REPURCHASE_NUMERIC).cache()
+    feats = _kept(_fill(feats, REPURCHASE_NUMERIC), "customer_unique_id", "customer_state", "t0", "n_orders",
+                  "label", *REPURCHASE_NUMERIC)
     # Built from text, so no Python or session time zone shifts the zone-less time.
     horizon_start = (F.lit(last_seen.isoformat(sep=" ")).cast("timestamp_ntz")
                      - F.expr(f"INTERVAL {horizon_days} DAYS"))
