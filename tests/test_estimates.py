@@ -122,7 +122,7 @@ def test_delivery_days_model_beats_median(spark):
     assert r.m <= 0.9 * r.b
 
 
-@pytest.mark.parametrize("query", [models.low_score_model_query])
+@pytest.mark.parametrize("query", [models.low_score_model_query, models.delivery_days_model_query])
 def test_models_read_their_examples_from_a_table(spark, query, monkeypatch):
     """Each training task carries the plan of its rows, so that plan must not hold the joins behind them."""
     plans = []

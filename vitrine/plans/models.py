@@ -38,9 +38,10 @@ def order_line_features(lines: DataFrame, products: DataFrame, sellers: DataFram
                             * nan_to_null("product_width_cm")).alias("vol"))
     sel = sellers.select("seller_id", "seller_state")
     l = lines.distinct().join(prod, "product_id", "left").join(sel, "seller_id", "left")
+    # An order has few lines: sets count its ids in one pass, where distinct counts take a copy of all lines each.
     return l.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_items"), F.count_distinct("product_id").alias("n_products"),
-        F.count_distinct("seller_id").alias("n_sellers"),
+        F.count(F.lit(1)).alias("n_items"), F.size(F.collect_set("product_id")).cast("bigint").alias("n_products"),
+        F.size(F.collect_set("seller_id")).cast("bigint").alias("n_sellers"),
         F.coalesce(money_sum("price"), F.lit(0.0)).alias("price_total"),
         F.coalesce(money_sum("freight_value"), F.lit(0.0)).alias("freight_total"),
         F.max("price").alias("price_max"), F.max("freight_value").alias("freight_max"),
@@ -102,8 +103,10 @@ def delivery_examples(orders_raw, lines, products, sellers, shoppers) -> DataFra
 def delivery_days_model(orders_raw, lines, products, sellers, shoppers) -> DataFrame:
     """Predicted days from purchase to delivery for orders purchased from the split time on,
     by gradient-boosted trees (absolute loss) trained on earlier orders."""
-    ex = delivery_examples(orders_raw, lines, products, sellers, shoppers).cache()
-    stages, onehots = _categorical(["customer_state", "seller_state"])
+    states = ["customer_state", "seller_state"]
+    ex = _kept(delivery_examples(orders_raw, lines, products, sellers, shoppers),
+               "order_id", "order_purchase_timestamp", "label", *states, *DELIVERY_NUMERIC)
+    stages, onehots = _categorical(states)
     assembler = VectorAssembler(inputCols=DELIVERY_NUMERIC + onehots, outputCol="features",
                                 handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
