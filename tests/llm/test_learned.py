@@ -90,6 +90,14 @@ def test_ratios_count_every_trusted_document(spark):
     assert set(ratios) == {0.0}
 
 
+def test_counting_hashes_each_text_once_and_sorts_no_text(spark):
+    docs = documents(spark, rows(["one two three", "", None]))
+    counted = quality_rules.count_buckets(docs, "doc_id", "text", spark.range(1), "id")
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1 and "sort_array" not in plan
+    assert counted.agg(F.sum("all"), F.sum("good")).first() == (5, 5)
+
+
 def _plain_grams(text):
     def pair(a, b):
         return xxhash.xxh64_intdigest(b.to_bytes(8, "little"), xxhash.xxh64_intdigest(a.to_bytes(8, "little"), 42))

@@ -22,13 +22,17 @@ FEW = 50
 BUCKETS = 4096
 # Labelled good documents score above -0.05 and bad ones mostly below -0.5.
 MIN_RATIO = -0.2
-TOKEN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+"
+# Possessive runs, as no run ever has to give a sign back.
+TOKEN = r"[\p{L}\p{N}_]++|[^\p{L}\p{N}_\s]++"
 
 
 def split_words(text: Column) -> Column:
     """The text's words: runs of anything but ASCII white space; none for a null text."""
-    trimmed = F.trim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{BLANKS}]+"))
+    spaced = F.coalesce(text, F.lit(""))
+    for blank in BLANKS[1:]:
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    # Splitting at one plain character needs no regular expression.
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def repeated_words(words: Column) -> Column:
@@ -65,49 +69,64 @@ def repeated_words(words: Column) -> Column:
     return F.when(last < 0, F.lit(0).cast("bigint")).otherwise(bind(bind(hashed, windows), counted))
 
 
-def ngram_buckets(text: Column) -> Column:
-    """Bucket of every token and of every two tokens in a row.
+def token_hashes(text: Column) -> Column:
+    """Hash of every token.
 
     Tokens are runs of letters, digits and underscores, or of other signs, in lower case,
     so signs stuck to a word count the same before and after it.
     """
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0))
+    return F.transform(tokens, lambda t: F.xxhash64(t))
 
-    def pairs(h: Column) -> Column:
-        return F.transform(F.slice(h, 2, F.size(h)), lambda x, i: F.xxhash64(F.get(h, i), x))
 
-    return bind(F.transform(tokens, lambda t: F.xxhash64(t)), lambda h: F.transform(
-        F.concat(h, pairs(h)), lambda x: F.pmod(x, F.lit(BUCKETS)).cast("smallint")))
+def pair_hashes(hashes: Column) -> Column:
+    """Hash of every two tokens in a row, from the tokens' hashes."""
+    return F.transform(F.slice(hashes, 2, F.size(hashes)), lambda x, i: F.xxhash64(F.get(hashes, i), x))
 
 
-def count_vector(buckets: Column) -> Column:
-    """The buckets' counts as two short arrays: the distinct buckets in order and how often each occurs."""
-    def counts(s: Column) -> Column:
-        starts = F.filter(F.transform(s, lambda x, i: F.when((i == 0) | (x != F.get(s, i - 1)), i)), lambda i: i.isNotNull())
-        return bind(starts, lambda at: F.struct(
-            F.array_distinct(s).alias("bucket"),
-            F.transform(at, lambda i, j: F.coalesce(F.get(at, j + 1), F.size(s)) - i).alias("n")))
+def bucket(gram: Column) -> Column:
+    """The n-gram's bucket: the lowest bits of its hash, as ``BUCKETS`` is a power of two."""
+    return gram.bitwiseAND(BUCKETS - 1)
 
-    return bind(F.sort_array(buckets), counts)
 
+def ngram_buckets(text: Column) -> Column:
+    """Bucket of every token and of every two tokens in a row."""
+    return bind(token_hashes(text), lambda h: F.transform(F.concat(h, pair_hashes(h)), lambda x: bucket(x).cast("smallint")))
+
+
+def mean_ratio(text: Column, table: Column) -> Column:
+    """Mean of the ``table`` entries of the text's n-grams; 0 without any."""
+    def total(grams: Column, start: Column) -> Column:
+        return F.aggregate(grams, start, lambda so_far, x: so_far + F.get(table, bucket(x)))
+
+    return bind(token_hashes(text), lambda h: total(pair_hashes(h), total(h, F.lit(0.0))) / F.greatest(2 * F.size(h) - 1, F.lit(1)))
 
-def log_ratios(docs: DataFrame, id_col: str, text: str, trusted: DataFrame, trusted_id: str) -> list[float]:
-    """log P(bucket | trusted) - log P(bucket | corpus) per bucket, smoothed.
 
-    Both sides count all n-grams, of every document and of every trusted one.  Documents
-    meet the trusted ids as count vectors, not as texts.  Without trusted documents all
-    ratios are 0.
+def count_buckets(docs: DataFrame, id_col: str, text: str, trusted: DataFrame, trusted_id: str) -> DataFrame:
+    """How many n-grams of all documents (``all``) and of the trusted ones (``good``) fall into each bucket.
+
+    Documents meet the trusted ids as two bytes per n-gram, not as texts.
     """
     ids = trusted.select(F.col(trusted_id).alias("_trusted"), F.lit(0).cast("bigint").alias("_spread")).distinct()
     # Rows without an id match nothing; their texts' hashes spread them over all tasks.
     spread = F.when(F.col(id_col).isNull(), F.xxhash64(text)).otherwise(F.lit(0))
-    vectors = docs.select(F.col(id_col).alias("_id"), spread.alias("_place"), count_vector(ngram_buckets(F.col(text))).alias("_v"))
-    marked = vectors.join(ids.hint("merge"), (F.col("_id") == F.col("_trusted")) & (F.col("_place") == F.col("_spread")), "left")
-    grams = marked.select(F.col("_trusted").isNotNull().alias("good"), F.inline(F.arrays_zip("_v.bucket", "_v.n")))
+    hashed = docs.select(F.col(id_col).alias("_id"), spread.alias("_place"), ngram_buckets(F.col(text)).alias("_grams"))
+    marked = hashed.join(ids.hint("merge"), (F.col("_id") == F.col("_trusted")) & (F.col("_place") == F.col("_spread")), "left")
+    # A plain explode adds a filter for empty arrays below the join, which hashes every text a second time.
+    grams = marked.select(F.col("_trusted").isNotNull().alias("good"), F.explode_outer("_grams").alias("bucket"))
+    return grams.where("bucket is not null").groupBy("bucket").agg(F.count("*").alias("all"), F.count_if("good").alias("good"))
+
+
+def log_ratios(docs: DataFrame, id_col: str, text: str, trusted: DataFrame, trusted_id: str) -> list[float]:
+    """log P(bucket | trusted) - log P(bucket | corpus) per bucket, smoothed.
+
+    Both sides count all n-grams, of every document and of every trusted one.  Without
+    trusted documents all ratios are 0.
+    """
     corpus, good = [1] * BUCKETS, [1] * BUCKETS
-    for row in grams.groupBy("bucket").agg(F.sum("n").alias("all"), F.sum(F.when(F.col("good"), F.col("n"))).alias("good")).collect():
+    for row in count_buckets(docs, id_col, text, trusted, trusted_id).collect():
         corpus[row.bucket] += row.all
-        good[row.bucket] += row.good or 0
+        good[row.bucket] += row.good
     if sum(good) == BUCKETS:
         return [0.0] * BUCKETS
     return [log(g / sum(good)) - log(n / sum(corpus)) for g, n in zip(good, corpus)]
@@ -133,8 +152,7 @@ def rate_documents(docs: DataFrame, id_col: str, text: str, ratios: list[float],
         F.regexp_count("_text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         repeated_words(F.col("_words")).alias("n_repeat_words"),
-        bind(ngram_buckets(F.col("_text")), lambda grams: F.aggregate(
-            grams, F.lit(0.0), lambda total, b: total + F.get(table, b.cast("int"))) / F.greatest(F.size(grams), F.lit(1))).alias("log_ratio"))
+        mean_ratio(F.col("_text"), table).alias("log_ratio"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("log_ratio") >= min_ratio))
